@@ -218,3 +218,17 @@ def test_marts_on_a_loaded_warehouse(spark):
     assert spark.table("operations_view").count() == ops_view.count() <= n
     profit = marts.route_profitability_monthly(fact, store.read("dim_route"))
     assert profit.agg(F.sum("deliveries")).first()[0] == n
+
+
+WAREHOUSE_SQL = [
+    "monthly_trend", "shift_performance", "route_profitability_monthly", "sales_view", "operations_view",
+    "fact_as_of", "warehouse_daily_load", "dim_customer", "dim_route", "dim_vehicle", "dim_driver",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", WAREHOUSE_SQL)
+def test_warehouse_job_matches_sql(spark, name, folder):
+    path = data_dir(folder)
+    actual = spark_rows(getattr(jobs, name)(spark, path))
+    assert_rows_equal(actual, duck_rows(path, sql.load(name)), ordered=name == "monthly_trend")
