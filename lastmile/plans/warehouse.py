@@ -1,8 +1,9 @@
 """The daily star-schema load and the jobs built on the warehouse it writes.
 
-``daily_load`` runs, in order: calendars (when empty), the extract, the
-transform, the vehicle, driver and route dimensions (when empty), new
-customers, new facts and the refresh of the daily totals of touched dates.
+``daily_load`` runs the calendars and the vehicle, driver and route
+dimensions (each only when empty) side by side with the extract and the
+transform, then appends new customers, new facts and refreshes the daily
+totals of the dates it touched.
 Intermediate results are checkpointed to the shared checkpoint folder, which
 cuts lineage so a lost executor only recomputes from the last checkpoint. A
 failing stage raises; a rerun of a batch appends nothing, because facts are
@@ -12,7 +13,8 @@ anti-joined on ``delivery_id`` against every earlier load.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -42,6 +44,18 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent writes share the executors instead of queueing. The
+    first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [future.result() for future in futures]
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
 
@@ -69,20 +83,29 @@ def daily_load(
     checkpoint_root(spark)
     loaded_at = loaded_at or _now()
     as_of = as_of or loaded_at.date()
-    store.write_if_empty("dim_date", wh.dim_date(spark, *calendar))
-    store.write_if_empty("dim_time", wh.dim_time(spark))
-
-    extract = metrics.extract_recent_deliveries(
-        tables["deliveries"], tables["trips"], tables["routes"], lookback=lookback
-    ).checkpoint(eager=True)
-    extracted = extract.count()
-    transformed_n = loaded = 0
-    if extracted:
+
+    def extract_and_transform() -> tuple[int, DataFrame | None, int]:
+        extract = metrics.extract_recent_deliveries(
+            tables["deliveries"], tables["trips"], tables["routes"], lookback=lookback
+        ).checkpoint(eager=True)
+        extracted = extract.count()
+        if not extracted:
+            return 0, None, 0
         transformed = metrics.transform_deliveries(extract).checkpoint(eager=True)
-        transformed_n = transformed.count()
-        store.write_if_empty("dim_vehicle", wh.dim_vehicle(tables["vehicles"], as_of))
-        store.write_if_empty("dim_driver", wh.dim_driver(tables["drivers"], as_of))
-        store.write_if_empty("dim_route", wh.dim_route(tables["routes"]))
+        return extracted, transformed, transformed.count()
+
+    # Calendars, the batch and the three load-once dimensions do not depend on
+    # each other, so they run side by side.
+    (extracted, transformed, transformed_n), *_ = run_concurrently(
+        extract_and_transform,
+        lambda: store.write_if_empty("dim_date", wh.dim_date(spark, *calendar)),
+        lambda: store.write_if_empty("dim_time", wh.dim_time(spark)),
+        lambda: store.write_if_empty("dim_vehicle", wh.dim_vehicle(tables["vehicles"], as_of)),
+        lambda: store.write_if_empty("dim_driver", wh.dim_driver(tables["drivers"], as_of)),
+        lambda: store.write_if_empty("dim_route", wh.dim_route(tables["routes"])),
+    )
+    loaded = 0
+    if transformed is not None:
         customers = wh.new_customers(transformed, store.read("dim_customer"), as_of)
         if not customers.isEmpty():
             store.append("dim_customer", customers)

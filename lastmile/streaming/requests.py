@@ -5,7 +5,8 @@ dropped by streaming de-duplication under a watermark on the arrival time, so
 its state only spans the watermark delay. Tracking rows and alerts are keyed
 by (vehicle, event time) with the smallest event id winning; that rule is
 applied per micro-batch and again when the table is read, so an event that
-arrives hours late is never dropped and never duplicated.
+arrives hours late is never dropped and never duplicated. Micro-batches with
+no rows (run only to advance the watermark) write nothing.
 """
 
 from __future__ import annotations
@@ -147,6 +148,8 @@ def start_tracking_stream(
     """Append tracking rows of ETA requests; optionally keep latest positions per vehicle."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = tracking_rows(batch)
         changelog.write_changes(rows, table, batch_id)
         if positions_table is not None:
@@ -166,7 +169,8 @@ def start_alert_stream(
     """Append route-deviation alerts for every deviated position, with no cool-down."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(alert_rows(batch, waypoints), table, batch_id)
+        if not batch.isEmpty():
+            changelog.write_changes(alert_rows(batch, waypoints), table, batch_id)
 
     return _start(deduplicated(requests, "deviation", dedup_delay), handle, checkpoint, processing_time)
 
@@ -182,6 +186,7 @@ def start_verification_stream(
     """Answer verify requests against the status table as it stands at each micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_changes(verification_rows(batch, status_reader()), table, batch_id)
+        if not batch.isEmpty():
+            changelog.write_changes(verification_rows(batch, status_reader()), table, batch_id)
 
     return _start(deduplicated(requests, "verify", dedup_delay), handle, checkpoint, processing_time)
