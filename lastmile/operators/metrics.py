@@ -10,7 +10,7 @@ value times 100). A NULL operand or a zero divisor gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import (
@@ -56,6 +56,57 @@ def extract_recent_deliveries(
     return recent.join(trip_cols, "trip_id").join(route_cols, "route_id").select(*EXTRACT_COLUMNS)
 
 
+def delivery_time_minutes(delivered: str | Column = "delivered_datetime", scheduled: str | Column = "scheduled_datetime") -> Column:
+    """Signed lateness in minutes, ``r2``-rounded; early deliveries are negative."""
+    return r2(minutes_between(scheduled, delivered))
+
+
+def delay_minutes(minutes: str | Column = "delivery_time_minutes") -> Column:
+    """Lateness floored at zero; a missing lateness counts as no delay."""
+    m = F.col(minutes) if isinstance(minutes, str) else minutes
+    return F.when(m > 0, m).otherwise(F.lit(0.0))
+
+
+def is_on_time(delay: str | Column = "delay_minutes", grace_minutes: float = 30) -> Column:
+    """On time when the delay is within the grace period."""
+    d = F.col(delay) if isinstance(delay, str) else delay
+    return d <= grace_minutes
+
+
+def trip_duration_hours(arrival: str | Column = "arrival_datetime", departure: str | Column = "departure_datetime") -> Column:
+    return r2(hours_between(departure, arrival))
+
+
+def deliveries_per_hour(n: str | Column = "deliveries_in_trip", hours: str | Column = "trip_duration_hours") -> Column:
+    """Deliveries of the trip per (already rounded) trip hour."""
+    n = F.col(n) if isinstance(n, str) else n
+    return r2(safe_divide(n.cast("double"), hours))
+
+
+def fuel_efficiency(distance: str | Column = "distance_km", fuel: str | Column = "fuel_consumed_liters") -> Column:
+    d = F.col(distance) if isinstance(distance, str) else distance
+    f = F.col(fuel) if isinstance(fuel, str) else fuel
+    return r2(safe_divide(d.cast("double"), f.cast("double")))
+
+
+def cost_per_delivery(
+    fuel: str | Column = "fuel_consumed_liters",
+    toll: str | Column = "toll_cost",
+    n: str | Column = "deliveries_in_trip",
+    fuel_price: float = 5000,
+) -> Column:
+    """The trip's fuel and toll cost shared by its deliveries in the batch."""
+    f = F.col(fuel) if isinstance(fuel, str) else fuel
+    t = F.col(toll) if isinstance(toll, str) else toll
+    n = F.col(n) if isinstance(n, str) else n
+    return r2(safe_divide(f.cast("double") * fuel_price + t.cast("double"), n.cast("double")))
+
+
+def revenue_per_delivery(weight: str | Column = "package_weight_kg", base: float = 20000, per_kg: float = 500) -> Column:
+    w = F.col(weight) if isinstance(weight, str) else weight
+    return r2(F.lit(float(base)) + w.cast("double") * per_kg)
+
+
 def deliveries_in_trip(batch: DataFrame) -> DataFrame:
     """Adds the number of batch rows sharing each row's trip.
 
@@ -72,6 +123,15 @@ def filter_valid_weight(df: DataFrame, low: float = 0, high: float = 10000) -> D
     return df.filter((w > low) & (w < high))
 
 
+def stamp_validity(df: DataFrame) -> DataFrame:
+    """Valid from the scheduled date, open-ended and current."""
+    return df.withColumns({
+        "valid_from": F.to_date("scheduled_datetime"),
+        "valid_to": open_end_date(),
+        "is_current": F.lit(True),
+    })
+
+
 def transform_deliveries(
     batch: DataFrame,
     grace_minutes: float = 30,
@@ -87,30 +147,18 @@ def transform_deliveries(
     filter, so a trip's cost is shared among all its extracted rows.
     """
     counted = deliveries_in_trip(batch)
-    lateness = r2(minutes_between("scheduled_datetime", "delivered_datetime"))
-    duration = r2(hours_between("departure_datetime", "arrival_datetime"))
-    n = F.col("deliveries_in_trip").cast("double")
-    fuel = F.col("fuel_consumed_liters").cast("double")
-    metrics = counted.select(
-        "*",
-        lateness.alias("delivery_time_minutes"),
-        duration.alias("trip_duration_hours"),
-    ).select(
-        "*",
-        F.when(F.col("delivery_time_minutes") > 0, F.col("delivery_time_minutes"))
-        .otherwise(F.lit(0.0))
-        .alias("delay_minutes"),
-        r2(safe_divide(n, F.col("trip_duration_hours"))).alias("deliveries_per_hour"),
-        r2(safe_divide(F.col("distance_km").cast("double"), fuel)).alias("fuel_efficiency_km_per_liter"),
-        r2(safe_divide(fuel * fuel_price + F.col("toll_cost").cast("double"), n)).alias("cost_per_delivery"),
-        r2(F.lit(float(base_revenue)) + F.col("package_weight_kg").cast("double") * revenue_per_kg).alias(
-            "revenue_per_delivery"
-        ),
-        F.to_date("scheduled_datetime").alias("valid_from"),
-        open_end_date().alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    ).withColumn("is_on_time", F.col("delay_minutes") <= grace_minutes)
-    return filter_valid_weight(metrics, weight_low, weight_high)
+    timed = counted.withColumns({
+        "delivery_time_minutes": delivery_time_minutes(),
+        "trip_duration_hours": trip_duration_hours(),
+    })
+    measured = timed.withColumns({
+        "delay_minutes": delay_minutes(),
+        "deliveries_per_hour": deliveries_per_hour(),
+        "fuel_efficiency_km_per_liter": fuel_efficiency(),
+        "cost_per_delivery": cost_per_delivery(fuel_price=fuel_price),
+        "revenue_per_delivery": revenue_per_delivery(base=base_revenue, per_kg=revenue_per_kg),
+    }).withColumn("is_on_time", is_on_time(grace_minutes=grace_minutes))
+    return stamp_validity(filter_valid_weight(measured, weight_low, weight_high))
 
 
 def delivery_metrics(transformed: DataFrame) -> DataFrame:

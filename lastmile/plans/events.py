@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lastmile.functions.columns import event_ts
 from lastmile.operators import events
 from lastmile.session import work_folder
+from lastmile.sources.archive import archive_by_date
 from lastmile.sources.tables import read_stream, read_table
 from lastmile.streaming import requests as request_streams
 from lastmile.streaming import status as status_streams
@@ -192,31 +193,7 @@ def lateness(events_df: DataFrame, stream: str, late_after: Column) -> DataFrame
 def history_archive(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, cold_after_days: int = 90, root: str | None = None
 ) -> DataFrame:
-    """Archive requests by event date in raw and processed zones; list dates and tiers.
-
-    The raw zone keeps every row, repeats included; the processed zone keeps
-    one row per ``event_id``. Range partitioning on (date, id) gives each
-    writer a run of whole dates and splits a busy date across writers, so the
-    file count stays near the number of dates and no task holds a hot date.
-    """
+    """Archive the request feed by event date in raw and processed zones; list dates and tiers."""
     root = root or work_folder(spark, "archive")
-    requests = read_table(spark, data_dir, "fleet_requests").withColumn("event_date", F.to_date(event_ts()))
-    processed = requests.dropDuplicates(["event_id"])
-    requests.repartitionByRange("event_date", "event_id").write.partitionBy("event_date").parquet(f"{root}/raw/fleet_requests")
-    processed.repartitionByRange("event_date", "event_id").write.partitionBy("event_date").parquet(
-        f"{root}/processed/fleet_requests"
-    )
-    return archive_tiers(requests, processed, as_of, cold_after_days)
-
-
-def archive_tiers(raw: DataFrame, processed: DataFrame, as_of, cold_after_days: int) -> DataFrame:
-    """Per event date: raw rows, processed rows and the storage tier at ``as_of``."""
-    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    raw_counts = raw.groupBy("event_date").agg(F.count(F.lit(1)).alias("raw_rows"))
-    processed_counts = processed.groupBy("event_date").agg(F.countDistinct("event_id").alias("processed_rows"))
-    return raw_counts.join(processed_counts, "event_date", "full").select(
-        "event_date",
-        F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
-        F.coalesce("processed_rows", F.lit(0)).alias("processed_rows"),
-        F.when(F.datediff(today, F.col("event_date")) >= cold_after_days, "cold").otherwise("standard").alias("tier"),
-    )
+    requests = read_table(spark, data_dir, "fleet_requests")
+    return archive_by_date(requests, event_ts(), root, "event_id", "fleet_requests", as_of, cold_after_days)

@@ -13,6 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def load_if_empty(spark: SparkSession, df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` only when nothing with rows is stored there yet."""
+    return Warehouse(spark, path.rsplit("/", 1)[0]).write_if_empty(path.rsplit("/", 1)[1], df)
+
+
 class Warehouse:
     """Paths and write rules of the warehouse tables under ``root``."""
 
