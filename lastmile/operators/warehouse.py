@@ -153,6 +153,17 @@ def dim_route(routes: DataFrame, existing: DataFrame | None = None) -> DataFrame
     return assign_surrogate_keys(rows, "route_key", ["route_id"], _max_key(existing, "route_key")).select(*ROUTE_COLUMNS)
 
 
+def already_loaded(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Distinct ``key`` values of the batch that the stored table already holds.
+
+    The stored table (facts, customers) grows with every load while a batch
+    stays small, so the batch keys are the side adaptive execution can
+    broadcast: the stored table is scanned for one column and never
+    shuffled. The caller's anti join then runs against this small result.
+    """
+    return stored.select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+
+
 def new_customers(batch: DataFrame, existing: DataFrame | None, as_of: DateLike = None) -> DataFrame:
     """Customer rows for (name, city) pairs whose exact name the dimension lacks.
 
@@ -161,7 +172,7 @@ def new_customers(batch: DataFrame, existing: DataFrame | None, as_of: DateLike
     """
     pairs = batch.select("customer_name", F.col("destination_city").alias("city")).distinct()
     if existing is not None:
-        pairs = pairs.join(existing.select("customer_name").distinct(), "customer_name", "left_anti")
+        pairs = pairs.join(already_loaded(existing, pairs, "customer_name"), "customer_name", "left_anti")
     rows = pairs.select(
         F.lit(None).cast("long").alias("customer_id"),
         "customer_name",
@@ -263,7 +274,7 @@ def new_facts(
     """
     rows = transformed
     if existing_facts is not None:
-        rows = rows.join(existing_facts.select("delivery_id"), "delivery_id", "left_anti")
+        rows = rows.join(already_loaded(existing_facts, rows, "delivery_id"), "delivery_id", "left_anti")
     resolved = resolve_dimension_keys(
         date_time_keys(rows), dims["dim_vehicle"], dims["dim_driver"], dims["dim_route"], dims["dim_customer"]
     )

@@ -17,6 +17,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lastmile.operators import marts, metrics, warehouse as wh
@@ -61,11 +62,20 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def refresh_daily_totals(store: Warehouse, touched_dates: DataFrame, loaded_at: dt.datetime) -> None:
-    """Recompute whole dates touched by a load from every batch and overwrite them."""
+    """Recompute whole dates touched by a load from every batch and overwrite them.
+
+    The touched dates are the calendar days of one batch, a short list, so
+    they become a literal ``IN`` filter that reaches the Parquet scan; fact
+    files are sorted by ``date_key`` within each batch, so row groups of
+    other dates are skipped.
+    """
     fact = store.read("fact_deliveries")
     if fact is None:
         return
-    touched = fact.join(touched_dates.select("date_key").distinct(), "date_key", "left_semi")
+    dates = [r[0] for r in touched_dates.select("date_key").distinct().collect()]
+    if not dates:
+        return
+    touched = fact.filter(F.col("date_key").isin(dates))
     store.overwrite_partitions("daily_delivery_totals", wh.daily_totals(touched, loaded_at), ["date_key"])
 
 
@@ -113,7 +123,7 @@ def daily_load(
         facts = wh.new_facts(transformed, dims, store.read("fact_deliveries"), batch_id, loaded_at)
         loaded = facts.count()
         if loaded:
-            store.append("fact_deliveries", facts, ["etl_batch_id"])
+            store.append("fact_deliveries", facts.sortWithinPartitions("date_key"), ["etl_batch_id"])
             refresh_daily_totals(store, facts, loaded_at)
     return spark.createDataFrame([(int(batch_id), extracted, transformed_n, loaded, 0)], LOAD_REPORT)
 
