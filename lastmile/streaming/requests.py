@@ -108,6 +108,14 @@ def latest_positions(tracking: DataFrame) -> DataFrame:
     return changelog.pick(rows, ["vehicle_id"], [F.col("event_time"), -F.col("event_id")])
 
 
+def compact_tracking(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact(spark, table, EVENT_KEY, _first_by_id(), latest=False)
+
+
+def compact_alerts(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact(spark, table, EVENT_KEY, _first_by_id(), latest=False)
+
+
 def read_tracking(spark: SparkSession, table: str) -> DataFrame | None:
     resolved = changelog.resolve(spark, table, EVENT_KEY, _first_by_id(), latest=False)
     return None if resolved is None else resolved.select(*TRACKING_COLUMNS)

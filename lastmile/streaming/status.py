@@ -48,6 +48,10 @@ def read_status(spark: SparkSession, table: str) -> DataFrame | None:
     return None if resolved is None else resolved.select(*STATUS_COLUMNS)
 
 
+def compact_status(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact(spark, table, ["delivery_id"], _status_order(), latest=True)
+
+
 def read_pending(spark: SparkSession, pending_table: str) -> DataFrame | None:
     """The most recent sweep: the pending list written by the latest micro-batch."""
     sweeps = changelog.read_changes(spark, pending_table)
@@ -63,6 +67,7 @@ def start_status_stream(
     checkpoint: str,
     pending_table: str | None = None,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the keyed status table up to date from a stream of updates.
 
@@ -70,12 +75,15 @@ def start_status_stream(
     With ``pending_table``, every micro-batch also rewrites the list of
     pending deliveries (the sweep) as a new partition, so ``processing_time='5 minutes'`` refreshes
     it every five minutes; without a processing time the stream drains what is
-    available and stops.
+    available and stops. With ``compact_every``, every that many micro-batches
+    the table is compacted into a snapshot so reads stay bounded.
     """
     spark = updates.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changelog.write_changes(status_candidates(batch), table, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_status(spark, table)
         if pending_table is not None:
             changelog.write_changes(pending_deliveries(read_status(spark, table)), pending_table, batch_id)
 

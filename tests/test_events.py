@@ -218,3 +218,16 @@ def test_tracking_stream_restart_has_no_duplicates(spark, scratch):
     tracking = request_streams.read_tracking(spark, table)
     batch = request_streams.tracking_rows(spark.read.schema(schemas.FLEET_REQUESTS).parquet(landing).dropDuplicates(["event_id"]))
     assert_rows_equal(spark_rows(tracking), spark_rows(batch.select(*request_streams.TRACKING_COLUMNS)))
+
+
+def test_compaction_keeps_the_resolved_table(spark, scratch):
+    updates = spark.read.schema(schemas.DELIVERY_UPDATES).parquet(os.path.join(data_dir("odd"), "delivery_updates.parquet"))
+    table = os.path.join(scratch, "status")
+    parts = updates.randomSplit([1.0, 1.0, 1.0], seed=7)
+    for batch_id, part in enumerate(parts[:2]):
+        changelog.write_changes(status_streams.status_candidates(part), table, batch_id)
+    assert status_streams.compact_status(spark, table) == 1
+    changelog.write_changes(status_streams.status_candidates(parts[2]), table, 2)
+    assert_rows_equal(spark_rows(status_streams.read_status(spark, table)), spark_rows(status_streams.current_status(updates)))
+    assert status_streams.compact_status(spark, table) == 2
+    assert_rows_equal(spark_rows(status_streams.read_status(spark, table)), spark_rows(status_streams.current_status(updates)))
