@@ -11,6 +11,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Declared types of partition columns, which folder names alone would type loosely.
+PARTITION_TYPES = {
+    "fact_deliveries": {"etl_batch_id": "bigint"},
+    "daily_delivery_totals": {"date_key": "int"},
+}
 
 
 def load_if_empty(spark: SparkSession, df: DataFrame, path: str) -> bool:
@@ -31,11 +38,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame | None:
         """The table, or None while it has never been written."""
         try:
-            return self.spark.read.parquet(self.path(name))
+            table = self.spark.read.parquet(self.path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+        casts = PARTITION_TYPES.get(name, {})
+        return table.withColumns({c: F.col(c).cast(t) for c, t in casts.items() if c in table.columns})
 
     def is_empty(self, name: str) -> bool:
         table = self.read(name)
