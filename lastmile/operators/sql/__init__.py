@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each report returns.
+"""Expected-result SQL, in DuckDB's dialect, stating what each report returns.
 
 Each file is named for the result it computes and reads the fleet tables under
 their own names. The test suite runs these statements over the same Parquet

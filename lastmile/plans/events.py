@@ -22,10 +22,6 @@ from lastmile.sources.tables import read_stream, read_table
 from lastmile.streaming import requests as request_streams
 from lastmile.streaming import status as status_streams
 
-# Refresh interval of the pending-deliveries sweep in production.
-SWEEP_INTERVAL = "5 minutes"
-
-
 def _run_status(spark: SparkSession, data_dir: str, folder: str, with_pending: bool = False) -> tuple[str, str]:
     table, pending = f"{folder}/delivery_status", f"{folder}/pending_deliveries"
     query = status_streams.start_status_stream(

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lastmile.functions.columns import event_ts
 from lastmile.streaming import changelog
 
+# Refresh interval of the pending-deliveries sweep.
+SWEEP_INTERVAL = "5 minutes"
+
 STATUS_COLUMNS = ["delivery_id", "tracking_number", "status", "delivered_datetime", "updated_at"]
 
 
@@ -90,3 +93,22 @@ def start_status_stream(
     writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_pending_sweep(
+    updates: DataFrame,
+    table: str,
+    pending_table: str,
+    checkpoint: str,
+    interval: str = SWEEP_INTERVAL,
+    compact_every: int | None = 288,
+) -> StreamingQuery:
+    """Keep the status table current and re-list pending deliveries every ``interval``.
+
+    The sweep covers every delivery, so no request id is needed to trigger it.
+    With the default interval, compacting every 288 micro-batches makes one
+    snapshot a day.
+    """
+    return start_status_stream(
+        updates, table, checkpoint, pending_table=pending_table, processing_time=interval, compact_every=compact_every
+    )

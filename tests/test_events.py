@@ -158,14 +158,14 @@ def test_responses_render_bodies(spark):
             assert body["error"]
 
 
-def _batch_reference(spark, path):
+def _distinct_requests(spark, path):
     requests = read_table(spark, path, "fleet_requests").dropDuplicates(["event_id"])
     return requests
 
 
 def test_streams_equal_batch(spark):
     path = data_dir("odd")
-    requests = _batch_reference(spark, path)
+    requests = _distinct_requests(spark, path)
     tracking = jobs.vehicle_eta_stream(spark, path)
     assert_rows_equal(spark_rows(tracking), spark_rows(request_streams.tracking_rows(requests).select(*request_streams.TRACKING_COLUMNS)))
     alerts = jobs.deviation_alerts_stream(spark, path)
@@ -231,3 +231,21 @@ def test_compaction_keeps_the_resolved_table(spark, scratch):
     assert_rows_equal(spark_rows(status_streams.read_status(spark, table)), spark_rows(status_streams.current_status(updates)))
     assert status_streams.compact_status(spark, table) == 2
     assert_rows_equal(spark_rows(status_streams.read_status(spark, table)), spark_rows(status_streams.current_status(updates)))
+
+
+def test_pending_sweep_runs_on_a_processing_time_trigger(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = pq.read_table(os.path.join(data_dir("sf0.001"), "delivery_updates.parquet"))
+    pq.write_table(source, os.path.join(landing, "part-0.parquet"))
+    stream = spark.readStream.schema(schemas.DELIVERY_UPDATES).parquet(landing)
+    query = status_streams.start_pending_sweep(
+        stream, os.path.join(scratch, "status"), os.path.join(scratch, "pending"), os.path.join(scratch, "ckpt")
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    pending = status_streams.read_pending(spark, os.path.join(scratch, "pending"))
+    expected = status_streams.pending_deliveries(status_streams.current_status(spark.read.parquet(landing)))
+    assert_rows_equal(spark_rows(pending), spark_rows(expected))

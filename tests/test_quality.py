@@ -1,4 +1,4 @@
-"""Data-quality checks against reference SQL and against planted defects."""
+"""Data-quality checks against expected-result SQL and against planted defects."""
 
 from __future__ import annotations
 

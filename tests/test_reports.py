@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the generated tables, plus hand-built edge cases."""
+"""Reports against their expected-result SQL on the generated tables, plus hand-built edge cases."""
 
 from __future__ import annotations
 
