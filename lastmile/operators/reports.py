@@ -393,3 +393,60 @@ def vehicle_maintenance_status(vehicles: DataFrame, maintenance: DataFrame, as_o
         F.coalesce("services", F.lit(0)).cast("long").alias("services"),
         F.coalesce("total_cost", F.lit(0)).cast("decimal(20,2)").alias("total_cost"),
     )
+
+
+def fuel_efficiency_by_vehicle_type(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Kilometres, litres and km per litre per vehicle type and fuel type, over trips of any status.
+
+    A trip counts when its vehicle and route are known and both its fuel and
+    its route distance are recorded, so each ratio compares like with like.
+    Trips are summed per (vehicle, route) first, so the join to the small
+    route and vehicle tables moves one row per pair.
+    """
+    per_pair = (
+        trips.filter(F.col("vehicle_id").isNotNull() & F.col("route_id").isNotNull() & F.col("fuel_consumed_liters").isNotNull())
+        .groupBy("vehicle_id", "route_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("fuel_consumed_liters").alias("liters"))
+    )
+    measured = (
+        per_pair.join(routes.filter(F.col("distance_km").isNotNull()).select("route_id", "distance_km"), "route_id")
+        .join(vehicles.select("vehicle_id", "vehicle_type", "fuel_type"), "vehicle_id")
+        .groupBy("vehicle_type", "fuel_type")
+        .agg(
+            F.sum("n").alias("trips"),
+            F.sum(F.col("distance_km") * F.col("n").cast("decimal(20,0)")).cast("decimal(38,2)").alias("total_km"),
+            F.sum("liters").cast("decimal(38,2)").alias("total_liters"),
+        )
+    )
+    return measured.withColumn(
+        "km_per_liter", F.round(safe_divide("total_km", "total_liters"), 2).cast("decimal(38,2)")
+    )
+
+
+def idle_vehicles(vehicles: DataFrame, trips: DataFrame, days: int = 30) -> DataFrame:
+    """Vehicles without a departure in the ``days`` days before the latest departure of the fleet.
+
+    Vehicles that never departed are included with NULL last trip. The
+    anchor is a scalar subquery over all trips, so the report is stable for a
+    given table whatever day it runs.
+    """
+    anchor = trips.select(F.max("departure_datetime")).scalar()
+    last = (
+        trips.filter(F.col("vehicle_id").isNotNull())
+        .groupBy("vehicle_id")
+        .agg(F.max(F.struct("departure_datetime", "trip_id")).alias("__last"))
+    )
+    return (
+        vehicles.select("vehicle_id", "license_plate", "vehicle_type", "status")
+        .join(last, "vehicle_id", "left")
+        .select(
+            "vehicle_id",
+            "license_plate",
+            "vehicle_type",
+            "status",
+            F.col("__last.trip_id").alias("last_trip_id"),
+            F.col("__last.departure_datetime").alias("last_departure"),
+            F.timestamp_diff("DAY", F.col("__last.departure_datetime"), anchor).alias("days_idle"),
+        )
+        .filter(F.col("last_departure").isNull() | (F.col("last_departure") < F.timestamp_add("DAY", F.lit(-days), anchor)))
+    )

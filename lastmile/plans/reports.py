@@ -81,3 +81,13 @@ def vehicle_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_maintenance_status(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     vehicles, maintenance = read_tables(spark, data_dir, "vehicles", "maintenance")
     return reports.vehicle_maintenance_status(vehicles, maintenance, as_of=as_of)
+
+
+def fuel_efficiency_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips, routes, vehicles = read_tables(spark, data_dir, "trips", "routes", "vehicles")
+    return reports.fuel_efficiency_by_vehicle_type(trips, routes, vehicles)
+
+
+def idle_vehicles(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    vehicles, trips = read_tables(spark, data_dir, "vehicles", "trips")
+    return reports.idle_vehicles(vehicles, trips, days=days)

@@ -33,6 +33,8 @@ JOBS = {
     "driver_license_compliance": reports.driver_license_compliance,
     "vehicle_daily_utilization": reports.vehicle_daily_utilization,
     "vehicle_maintenance_status": reports.vehicle_maintenance_status,
+    "fuel_efficiency_by_vehicle_type": reports.fuel_efficiency_by_vehicle_type,
+    "idle_vehicles": reports.idle_vehicles,
 }
 
 
