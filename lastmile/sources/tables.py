@@ -7,6 +7,8 @@ Spark skips schema inference and prunes columns and pushes filters to the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import schemas
@@ -33,13 +35,16 @@ def read_operational(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table of the folder as a file stream with its declared schema.
 
-    New part files that land in ``<table>.parquet`` (or a file of that name in the
-    folder) become new micro-batches.
+    A table kept as a folder (``<table>.parquet/`` of part files, the usual
+    landing layout) is streamed as that folder: every new part file becomes
+    part of a micro-batch. A table kept as a single local file is streamed
+    from its parent folder with a filter on its file name.
     """
-    reader = (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)

@@ -249,3 +249,15 @@ def test_pending_sweep_runs_on_a_processing_time_trigger(spark, scratch):
     pending = status_streams.read_pending(spark, os.path.join(scratch, "pending"))
     expected = status_streams.pending_deliveries(status_streams.current_status(spark.read.parquet(landing)))
     assert_rows_equal(spark_rows(pending), spark_rows(expected))
+
+
+def test_status_stream_reads_a_folder_table(spark, scratch):
+    folder = os.path.join(scratch, "tables", "delivery_updates.parquet")
+    os.makedirs(folder)
+    source = pq.read_table(os.path.join(data_dir("sf0.001"), "delivery_updates.parquet"))
+    half = source.num_rows // 2
+    pq.write_table(source.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    pq.write_table(source.slice(half), os.path.join(folder, "part-1.parquet"))
+    status = jobs.delivery_status_stream(spark, os.path.join(scratch, "tables"))
+    expected = status_streams.current_status(read_table(spark, data_dir("sf0.001"), "delivery_updates"))
+    assert_rows_equal(spark_rows(status), spark_rows(expected))
