@@ -5,14 +5,17 @@ dropped by streaming de-duplication under a watermark on the arrival time, so
 its state only spans the watermark delay. Tracking rows and alerts are keyed
 by (vehicle, event time) with the smallest event id winning; that rule is
 applied per micro-batch and again when the table is read, so an event that
-arrives hours late is never dropped and never duplicated. Micro-batches with
-no rows (run only to advance the watermark) write nothing.
+arrives hours late is never dropped and never duplicated. Each handler keeps
+its micro-batch result for the duration of the batch only, so the checks and
+writes that follow do not re-run the parsing and de-duplication; micro-batches
+with no rows (run only to advance the watermark) write nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -156,12 +159,15 @@ def start_tracking_stream(
     """Append tracking rows of ETA requests; optionally keep latest positions per vehicle."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = tracking_rows(batch)
-        changelog.write_changes(rows, table, batch_id)
-        if positions_table is not None:
-            changelog.write_changes(latest_positions(rows), positions_table, batch_id)
+        rows = tracking_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if rows.isEmpty():
+                return
+            changelog.write_changes(rows, table, batch_id)
+            if positions_table is not None:
+                changelog.write_changes(latest_positions(rows), positions_table, batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(deduplicated(requests, "eta", dedup_delay), handle, checkpoint, processing_time)
 
@@ -177,8 +183,12 @@ def start_alert_stream(
     """Append route-deviation alerts for every deviated position, with no cool-down."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            changelog.write_changes(alert_rows(batch, waypoints), table, batch_id)
+        rows = alert_rows(batch, waypoints).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not rows.isEmpty():
+                changelog.write_changes(rows, table, batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(deduplicated(requests, "deviation", dedup_delay), handle, checkpoint, processing_time)
 
@@ -194,7 +204,11 @@ def start_verification_stream(
     """Answer verify requests against the status table as it stands at each micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            changelog.write_changes(verification_rows(batch, status_reader()), table, batch_id)
+        rows = verification_rows(batch, status_reader()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not rows.isEmpty():
+                changelog.write_changes(rows, table, batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(deduplicated(requests, "verify", dedup_delay), handle, checkpoint, processing_time)
