@@ -30,6 +30,14 @@ SQL_JOBS = {
     "status_reconciliation": jobs.status_reconciliation,
     "late_update_monitor": jobs.late_update_monitor,
     "history_archive": jobs.history_archive,
+    "request_parsing": jobs.request_parsing,
+    "request_validation": jobs.request_validation,
+    "route_deviation_check": jobs.route_deviation_check,
+    "deviation_alerts_stream": jobs.deviation_alerts_stream,
+    "deviation_summary_by_route_day": jobs.deviation_summary_by_route_day,
+    "vehicle_eta_stream": jobs.vehicle_eta_stream,
+    "vehicle_latest_position": jobs.vehicle_latest_position,
+    "delivery_verification_stream": jobs.delivery_verification_stream,
 }
 
 
