@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 
-from conftest import data_dir
+from conftest import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
-from lastmile.operators import planning
+from lastmile.operators import planning, sql
 from lastmile.plans import planning as jobs
 from lastmile.sources.tables import read_tables
 
@@ -102,3 +103,9 @@ def test_vehicle_usage_matches_brute_force(spark):
         assert row.trip_count == len(mine)
         assert row.first_departure == (min(t.departure_datetime for t in mine) if mine else None)
         assert row.last_arrival == (max(arrivals) if arrivals else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_vehicle_usage_matches_sql(spark, folder):
+    path = data_dir(folder)
+    assert_rows_equal(spark_rows(jobs.vehicle_usage(spark, path)), duck_rows(path, sql.load("vehicle_usage")))

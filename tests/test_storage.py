@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
+from lastmile.operators import sql
 from lastmile.plans import storage
 from lastmile.sources.store import conform_schema
 from lastmile.sources.tables import read_table
@@ -45,3 +47,9 @@ def test_snapshot_load_copy_and_layout_keep_every_row(spark, scratch):
     original = read_table(spark, path, "trips")
     assert relaid.select(*original.columns).exceptAll(original).isEmpty()
     assert relaid.filter(F.col("status").isNull()).count() == original.filter(F.col("status").isNull()).count()
+
+
+@pytest.mark.parametrize("name", ["operational_snapshot_load", "store_copy", "clustered_layout"])
+def test_storage_reports_match_sql(spark, name):
+    path = data_dir("sf0.001")
+    assert_rows_equal(spark_rows(getattr(storage, name)(spark, path)), duck_rows(path, sql.load(name)))
