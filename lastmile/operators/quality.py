@@ -92,50 +92,59 @@ def missing_tracking_numbers(deliveries: DataFrame) -> DataFrame:
     return deliveries.agg(F.count_if(t.isNull() | (t == "")).alias("missing_tracking_numbers"))
 
 
-def _shared_value_rows(df: DataFrame, column: str, count_nulls: bool) -> DataFrame:
-    """One row: rows whose non-NULL value occurs more than once (plus NULL rows if asked)."""
-    groups = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    shared = F.when(F.col(column).isNotNull() & (F.col("n") > 1), F.col("n"))
-    if count_nulls:
-        shared = F.when(F.col(column).isNull(), F.col("n")).otherwise(shared)
-    return groups.agg(F.coalesce(F.sum(shared), F.lit(0)).cast("long").alias("violations"))
-
-
-def _rule_row(table: str, column: str, rule: str, frame: DataFrame) -> DataFrame:
-    return frame.select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "violations"
-    )
+def _rule_entries(table: str) -> list[tuple[str, str, Column, Column]]:
+    """(column, rule, grouped value, violation flag) for every declared rule of a table."""
+    key = schemas.PRIMARY_KEYS[table]
+    no_value, no_flag = F.lit(None).cast("string"), F.lit(None).cast("boolean")
+    entries = [(key, "primary_key", F.col(key).cast("string"), no_flag)]
+    entries += [(c, "unique", F.col(c).cast("string"), no_flag) for c in schemas.UNIQUE_COLUMNS.get(table, [])]
+    entries += [(c, "not_null", no_value, F.col(c).isNull()) for c in schemas.NOT_NULL_COLUMNS.get(table, [])]
+    entries += [
+        (c, "max_length", no_value, F.char_length(c) > n) for c, n in schemas.MAX_LENGTHS.get(table, {}).items()
+    ]
+    return entries
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Breaches of the declared primary key, UNIQUE, NOT NULL and length rules.
 
-    Per table, NOT NULL and length rules share one scan; each key or UNIQUE
-    column is one aggregation by that column.
+    Each table is scanned once: every row yields one entry per rule, holding
+    the key value for key and UNIQUE rules and a flag for the others. One
+    aggregation by (table, column, rule, value) then counts shared values and
+    flags; partial aggregation collapses the flag entries before the shuffle,
+    so only key values move. A catalogue of the rules keeps zero counts.
     """
-    frames: list[DataFrame] = []
+    stacked = []
+    catalogue = []
     for table in schemas.OPERATIONAL_TABLES:
-        df = tables[table]
-        key = schemas.PRIMARY_KEYS[table]
-        frames.append(_rule_row(table, key, "primary_key", _shared_value_rows(df.select(key), key, True)))
-        for column in schemas.UNIQUE_COLUMNS.get(table, []):
-            frames.append(_rule_row(table, column, "unique", _shared_value_rows(df.select(column), column, False)))
-        checks: list[tuple[str, str, Column]] = []
-        for column in schemas.NOT_NULL_COLUMNS.get(table, []):
-            checks.append((column, "not_null", F.count_if(F.col(column).isNull())))
-        for column, limit in schemas.MAX_LENGTHS.get(table, {}).items():
-            checks.append((column, "max_length", F.count_if(F.char_length(column) > limit)))
-        if checks:
-            names = [f"c{i}" for i in range(len(checks))]
-            wide = df.agg(*[expr.alias(n) for n, (_, _, expr) in zip(names, checks)])
-            stack = ", ".join(
-                f"'{column}', '{rule}', c{i}" for i, (column, rule, _) in enumerate(checks)
-            )
-            long = wide.selectExpr(f"stack({len(checks)}, {stack}) AS (column_name, rule, violations)")
-            frames.append(
-                long.select(F.lit(table).alias("table_name"), "column_name", "rule", F.col("violations").cast("long"))
-            )
-    return _union_all(frames)
+        entries = _rule_entries(table)
+        catalogue += [(table, column, rule) for column, rule, _, _ in entries]
+        structs = [
+            F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), value.alias("value"), flag.alias("flag"))
+            for column, rule, value, flag in entries
+        ]
+        stacked.append(
+            tables[table].select(F.explode(F.array(*structs)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
+        )
+    grouped = _union_all(stacked).groupBy("table_name", "column_name", "rule", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("flag")).alias("flagged")
+    )
+    rule = F.col("rule")
+    violations = (
+        F.when(rule == "primary_key", F.when(F.col("value").isNull() | (F.col("n") > 1), F.col("n")).otherwise(0))
+        .when(rule == "unique", F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0))
+        .otherwise(F.col("flagged"))
+    )
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.createDataFrame(catalogue, "table_name string, column_name string, rule string").withColumn(
+        "violations", F.lit(0).cast("long")
+    )
+    counted = grouped.select("table_name", "column_name", "rule", violations.cast("long").alias("violations"))
+    return (
+        counted.unionByName(zeros)
+        .groupBy("table_name", "column_name", "rule")
+        .agg(F.sum("violations").cast("long").alias("violations"))
+    )
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:

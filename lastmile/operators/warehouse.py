@@ -26,10 +26,11 @@ def _date(value: DateLike) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def _max_key(existing: DataFrame | None, key_col: str) -> Column | int:
+def _max_key(existing: DataFrame | None, key_col: str) -> int:
+    """The largest stored key, read once so that new keys are fixed before any write."""
     if existing is None:
         return 0
-    return F.coalesce(existing.select(F.max(key_col)).scalar(), F.lit(0))
+    return int(existing.agg(F.max(key_col)).first()[0] or 0)
 
 
 def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12-31") -> DataFrame:
@@ -387,6 +388,5 @@ def apply_dimension_changes(
         for c in base_cols
         if c != key
     ])
-    start = dim.select(F.max(key)).scalar()
-    opened = assign_surrogate_keys(opened_rows, key, [natural_key], start).select(*base_cols)
+    opened = assign_surrogate_keys(opened_rows, key, [natural_key], _max_key(dim, key)).select(*base_cols)
     return history.unionByName(unchanged).unionByName(closed).unionByName(opened)
