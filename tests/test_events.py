@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_equal, data_dir, duck_rows, spark_rows
+from helpers import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
 from lastmile.operators import events, sql
 from lastmile.plans import events as jobs

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_rows_equal, data_dir, duck_rows, spark_rows
+from helpers import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
 from lastmile.operators import planning, sql
 from lastmile.plans import planning as jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_rows_equal, data_dir, spark_rows
+from helpers import assert_rows_equal, data_dir, spark_rows
 from lastmile.plans import events, planning, quality, reports, warehouse
 
 READ_ONLY_JOBS = {

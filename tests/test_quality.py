@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_equal, data_dir, duck_rows, spark_rows
+from helpers import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
 from lastmile.operators import quality as ops
 from lastmile.operators import sql
