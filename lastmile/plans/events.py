@@ -35,6 +35,7 @@ def _run_status(spark: SparkSession, data_dir: str, folder: str, with_pending: b
 
 
 def request_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields of every distinct request of the feed."""
     raw = read_table(spark, data_dir, "fleet_requests").dropDuplicates(["event_id"])
     return events.request_fields(events.parse_requests(raw))
 
@@ -51,11 +52,13 @@ def request_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def delivery_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the status-update feed into the keyed status table and return the current status."""
     table, _ = _run_status(spark, data_dir, work_folder(spark, "status"))
     return status_streams.read_status(spark, table)
 
 
 def pending_deliveries_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the status feed and return the latest sweep of deliveries not yet delivered."""
     _, pending = _run_status(spark, data_dir, work_folder(spark, "status"), with_pending=True)
     return status_streams.read_pending(spark, pending).select("delivery_id", "tracking_number", "status", "updated_at")
 
@@ -81,6 +84,7 @@ def reconcile_status(status: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_verification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the status feed, then answer the verify requests of the request feed against it."""
     folder = work_folder(spark, "verify")
     table, _ = _run_status(spark, data_dir, folder)
     answers = f"{folder}/verifications"
@@ -105,16 +109,19 @@ def _run_tracking(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def vehicle_eta_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the request feed into the vehicle tracking table and return its rows."""
     table, _ = _run_tracking(spark, data_dir)
     return request_streams.read_tracking(spark, table)
 
 
 def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the request feed and return the latest tracked position of each vehicle."""
     _, positions = _run_tracking(spark, data_dir)
     return request_streams.read_positions(spark, positions)
 
 
 def route_deviation_check(spark: SparkSession, data_dir: str, threshold_km: float = events.DEVIATION_THRESHOLD_KM) -> DataFrame:
+    """Distance to the nearest waypoint and the deviation flag for every distinct deviation request."""
     raw = read_table(spark, data_dir, "fleet_requests").filter(F.col("endpoint") == "deviation").dropDuplicates(["event_id"])
     validated = events.validate_requests(events.parse_requests(raw))
     checked = events.route_deviation(validated, read_table(spark, data_dir, "route_waypoints"), threshold_km)
@@ -135,10 +142,12 @@ def _run_alerts(spark: SparkSession, data_dir: str) -> str:
 
 
 def deviation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the request feed into the alerts table and return its alerts."""
     return request_streams.read_alerts(spark, _run_alerts(spark, data_dir))
 
 
 def deviation_summary_by_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the request feed into the alerts table and summarise alerts per route and UTC day."""
     alerts = request_streams.read_alerts(spark, _run_alerts(spark, data_dir))
     return summarize_alerts(alerts)
 

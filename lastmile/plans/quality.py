@@ -26,39 +26,48 @@ SUMMARY_SCHEMA = StructType([
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan child rows for the five foreign-key links of the operational tables."""
     return quality.orphan_rows(read_operational(spark, data_dir))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct dangling key values for the five foreign-key links."""
     return quality.orphan_keys(read_operational(spark, data_dir))
 
 
 def trips_arriving_before_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: trips with a recorded arrival strictly before departure."""
     return quality.trips_arriving_before_departure(read_table(spark, data_dir, "trips"))
 
 
 def trips_over_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: trips whose weight strictly exceeds their vehicle's capacity."""
     trips, vehicles = read_tables(spark, data_dir, "trips", "vehicles")
     return quality.trips_over_capacity(trips, vehicles)
 
 
 def missing_tracking_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: deliveries whose tracking number is NULL or empty (no trimming)."""
     return quality.missing_tracking_numbers(read_table(spark, data_dir, "deliveries"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the declared primary key, UNIQUE, NOT NULL and length rules."""
     return quality.constraint_violations(read_operational(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight checks with their counts; ``all_passed`` only when every count is zero."""
     return quality.quality_report(read_operational(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each table and a ``total`` row, through a rollup."""
     return quality.table_counts(read_operational(spark, data_dir))
 
 
 def deliveries_per_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, min and max deliveries per trip id found in deliveries (NULL ids form one group)."""
     return quality.deliveries_per_trip_stats(read_table(spark, data_dir, "deliveries"))
 
 

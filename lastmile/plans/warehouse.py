@@ -58,6 +58,7 @@ def run_concurrently(*steps: Callable[[], object]) -> list[object]:
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five operational tables the daily load reads."""
     return {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
 
 
@@ -145,28 +146,33 @@ def _dims(store: Warehouse) -> dict[str, DataFrame]:
 
 
 def recent_delivery_extract(spark: SparkSession, data_dir: str, lookback: str = "1 day") -> DataFrame:
+    """The daily batch: delivered deliveries scheduled within the lookback of the latest scheduled time."""
     deliveries, trips, routes = read_tables(spark, data_dir, "deliveries", "trips", "routes")
     return metrics.extract_recent_deliveries(deliveries, trips, routes, lookback=lookback)
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str, lookback: str = "1 day") -> DataFrame:
+    """Per-delivery metrics of the daily batch, after the weight filter."""
     batch = recent_delivery_extract(spark, data_dir, lookback)
     return metrics.delivery_metrics(metrics.transform_deliveries(batch))
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The vehicle dimension written once into a fresh warehouse, as read back."""
     store = Warehouse(spark, work_folder(spark, "dim_vehicle"))
     store.write_if_empty("dim_vehicle", wh.dim_vehicle(read_table(spark, data_dir, "vehicles"), as_of))
     return store.read("dim_vehicle").select(*wh.VEHICLE_COLUMNS)
 
 
 def dim_driver(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The driver dimension written once into a fresh warehouse, as read back."""
     store = Warehouse(spark, work_folder(spark, "dim_driver"))
     store.write_if_empty("dim_driver", wh.dim_driver(read_table(spark, data_dir, "drivers"), as_of))
     return store.read("dim_driver").select(*wh.DRIVER_COLUMNS)
 
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route dimension written once into a fresh warehouse, as read back."""
     store = Warehouse(spark, work_folder(spark, "dim_route"))
     store.write_if_empty("dim_route", wh.dim_route(read_table(spark, data_dir, "routes")))
     return store.read("dim_route").select(*wh.ROUTE_COLUMNS)
@@ -182,6 +188,7 @@ def dim_customer(spark: SparkSession, data_dir: str, as_of=None, lookback: str =
 
 
 def fact_deliveries(spark: SparkSession, data_dir: str, batch_id: int = 1, lookback: str = "1 day") -> DataFrame:
+    """The fact table after one daily load into a fresh warehouse."""
     store = build_warehouse(spark, data_dir, lookback=lookback, batch_id=batch_id)
     return store.read("fact_deliveries").select(*wh.FACT_COLUMNS)
 
@@ -198,36 +205,43 @@ def fact_as_of(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
 def warehouse_daily_load(
     spark: SparkSession, data_dir: str, batch_id: int = 1, as_of=None, lookback: str = "1 day"
 ) -> DataFrame:
+    """Run one daily load into a fresh warehouse and report its record counts."""
     store = Warehouse(spark, work_folder(spark, "warehouse"))
     return daily_load(spark, read_sources(spark, data_dir), store, batch_id, as_of=as_of, lookback=lookback)
 
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of a fresh warehouse after one 30-day load."""
     store = build_warehouse(spark, data_dir)
     return store.read("daily_delivery_totals").select(*TOTALS_COLUMNS)
 
 
 def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales view over a fresh warehouse after one 30-day load, registered as a temporary view."""
     store = build_warehouse(spark, data_dir)
     return marts.sales_view(store.read("fact_deliveries"), store.read("dim_date"), store.read("dim_customer"), spark)
 
 
 def operations_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations view over a fresh warehouse after one 30-day load, registered as a temporary view."""
     store = build_warehouse(spark, data_dir)
     return marts.operations_view(store.read("fact_deliveries"), _dims(store), spark)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and mean delay per month over a fresh warehouse after one 30-day load."""
     store = build_warehouse(spark, data_dir)
     return marts.monthly_trend(store.read("fact_deliveries"), store.read("dim_date"))
 
 
 def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes, revenue and cost per work shift over a fresh warehouse after one 30-day load."""
     store = build_warehouse(spark, data_dir)
     return marts.shift_performance(store.read("fact_deliveries"), store.read("dim_time"))
 
 
 def route_profitability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and margin per route and month over a fresh warehouse after one 30-day load."""
     store = build_warehouse(spark, data_dir)
     return marts.route_profitability_monthly(store.read("fact_deliveries"), store.read("dim_route"))
 
