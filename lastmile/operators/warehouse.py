@@ -390,3 +390,28 @@ def apply_dimension_changes(
     ])
     opened = assign_surrogate_keys(opened_rows, key, [natural_key], _max_key(dim, key)).select(*base_cols)
     return history.unionByName(unchanged).unionByName(closed).unionByName(opened)
+
+
+def refresh_customer_activity(dim_customer: DataFrame, fact: DataFrame) -> DataFrame:
+    """The customer dimension with delivery counts and first delivery dates taken from the fact.
+
+    Each customer row gets the number of facts carrying its key and, when it
+    has any, the date of the earliest one; rows without facts keep a count of
+    0 and their stored first date. Facts are reduced to one row per key
+    before the join, so the dimension meets one row per customer.
+    """
+    activity = fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("date_key").alias("__first_key"),
+    )
+    first_date = F.to_date(F.col("__first_key").cast("string"), "yyyyMMdd")
+    return dim_customer.join(activity, "customer_key", "left").select(
+        "customer_key",
+        "customer_id",
+        "customer_name",
+        "customer_type",
+        "city",
+        F.coalesce(first_date, F.col("first_delivery_date")).alias("first_delivery_date"),
+        F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("total_deliveries"),
+        "customer_category",
+    )

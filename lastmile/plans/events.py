@@ -90,7 +90,7 @@ def delivery_verification_stream(spark: SparkSession, data_dir: str) -> DataFram
     answers = f"{folder}/verifications"
     query = request_streams.start_verification_stream(
         read_stream(spark, data_dir, "fleet_requests"),
-        lambda: status_streams.read_status(spark, table),
+        lambda ids: status_streams.lookup_status(spark, table, ids),
         answers,
         f"{folder}/_checkpoints/verifications",
     )

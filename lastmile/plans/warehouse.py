@@ -255,3 +255,15 @@ def dimension_change_apply(
     applied = wh.apply_dimension_changes(old_dim, snapshot, "vehicle_key", "vehicle_id", tracked, as_of, scd_type)
     path = store.write_snapshot("dim_vehicle", applied, str(as_of).replace("-", ""))
     return spark.read.parquet(path)
+
+
+def customer_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the customer dimension's activity fields from the fact after a 30-day load.
+
+    The refreshed dimension is written as a new snapshot beside the one it
+    was computed from, never over it, and returned as read back.
+    """
+    store = build_warehouse(spark, data_dir)
+    refreshed = wh.refresh_customer_activity(store.read("dim_customer"), store.read("fact_deliveries"))
+    path = store.write_snapshot("dim_customer", refreshed, "activity")
+    return spark.read.parquet(path).select(*wh.CUSTOMER_COLUMNS)

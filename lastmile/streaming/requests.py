@@ -195,20 +195,29 @@ def start_alert_stream(
 
 def start_verification_stream(
     requests: DataFrame,
-    status_reader: Callable[[], DataFrame],
+    status_lookup: Callable[[DataFrame], DataFrame],
     table: str,
     checkpoint: str,
     processing_time: str | None = None,
     dedup_delay: str = "10 minutes",
 ) -> StreamingQuery:
-    """Answer verify requests against the status table as it stands at each micro-batch."""
+    """Answer verify requests against the status table as it stands at each micro-batch.
+
+    ``status_lookup`` receives the micro-batch's requested delivery ids and
+    returns their current status, so each batch resolves only the keys it
+    asks about.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = verification_rows(batch, status_reader()).persist(StorageLevel.MEMORY_AND_DISK)
+        requests_ = events.validate_requests(events.parse_requests(batch.filter(F.col("endpoint") == "verify")))
+        requests_ = requests_.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not rows.isEmpty():
-                changelog.write_changes(rows, table, batch_id)
+            if requests_.isEmpty():
+                return
+            status = status_lookup(requests_.select("delivery_id").filter(F.col("delivery_id").isNotNull()))
+            answers = events.verify_deliveries(requests_, status).select(*VERIFY_COLUMNS)
+            changelog.write_changes(answers, table, batch_id)
         finally:
-            rows.unpersist()
+            requests_.unpersist()
 
     return _start(deduplicated(requests, "verify", dedup_delay), handle, checkpoint, processing_time)

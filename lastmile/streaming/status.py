@@ -51,6 +51,21 @@ def read_status(spark: SparkSession, table: str) -> DataFrame | None:
     return None if resolved is None else resolved.select(*STATUS_COLUMNS)
 
 
+def lookup_status(spark: SparkSession, table: str, delivery_ids: DataFrame) -> DataFrame:
+    """Current status of the given deliveries only.
+
+    The stored rows (latest snapshot and later batches) are first reduced to
+    the requested ids with a semi join against the small id set, so a lookup
+    resolves a few keys instead of the whole table.
+    """
+    rows = changelog.current_rows(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], "delivery_id string, tracking_number string, status string, "
+                                         "delivered_datetime timestamp, updated_at timestamp")
+    wanted = rows.join(delivery_ids.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    return changelog.pick(wanted, ["delivery_id"], _status_order(), latest=True).select(*STATUS_COLUMNS)
+
+
 def compact_status(spark: SparkSession, table: str) -> int | None:
     return changelog.compact(spark, table, ["delivery_id"], _status_order(), latest=True)
 

@@ -223,6 +223,7 @@ def test_marts_on_a_loaded_warehouse(spark):
 WAREHOUSE_SQL = [
     "monthly_trend", "shift_performance", "route_profitability_monthly", "sales_view", "operations_view",
     "fact_as_of", "warehouse_daily_load", "dim_customer", "dim_route", "dim_vehicle", "dim_driver",
+    "customer_activity_refresh",
 ]
 
 
