@@ -22,11 +22,17 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def orphan_row_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """One row: child rows whose key is NULL or matches no parent key."""
+    """One row: child rows whose key is NULL or matches no parent key.
+
+    NULL keys are orphans by definition and are counted without joining, so
+    a child table with many NULL keys never sends them all to one task.
+    """
     parent_key = parent_key or key
     parents = parent.select(F.col(parent_key).alias("__parent_key")).filter(F.col("__parent_key").isNotNull())
-    orphans = child.select(key).join(parents, F.col(key) == F.col("__parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
+    keyed = child.select(key).filter(F.col(key).isNotNull())
+    dangling = keyed.join(parents, F.col(key) == F.col("__parent_key"), "left_anti").select(F.lit(1).alias("n"))
+    missing = child.select(key).filter(F.col(key).isNull()).select(F.lit(1).alias("n"))
+    return dangling.unionByName(missing).agg(F.count(F.lit(1)).alias("orphan_rows"))
 
 
 def orphan_key_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

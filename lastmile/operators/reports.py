@@ -283,11 +283,16 @@ def _trip_cities(trips: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def customer_delivery_profile(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per customer name as stored: deliveries, delivered count, first and last dates, cities."""
+    """Per customer name as stored: deliveries, delivered count, first and last dates, cities.
+
+    Deliveries without a trip id cannot reach a city; they bypass the join
+    instead of all hashing to one task, and rejoin the aggregation.
+    """
     cities = _trip_cities(trips, routes).select("trip_id", "destination_city")
-    joined = deliveries.select(
-        "customer_name", "trip_id", "delivery_status", "scheduled_datetime"
-    ).join(cities, "trip_id", "left")
+    rows = deliveries.select("customer_name", "trip_id", "delivery_status", "scheduled_datetime")
+    with_trip = rows.filter(F.col("trip_id").isNotNull()).join(cities, "trip_id", "left")
+    without_trip = rows.filter(F.col("trip_id").isNull()).withColumn("destination_city", F.lit(None).cast("string"))
+    joined = with_trip.unionByName(without_trip)
     return joined.groupBy("customer_name").agg(
         F.count(F.lit(1)).alias("total_deliveries"),
         F.count_if(F.col("delivery_status") == "delivered").alias("delivered_count"),
