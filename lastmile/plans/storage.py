@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas
-from lastmile.session import work_folder
+from lastmile.session import run_concurrently, work_folder
 from lastmile.sources.store import CLUSTERED_LAYOUTS, copy_tables, read_source, write_batched, write_clustered
 from lastmile.sources.tables import read_operational, read_table, table_path
 
@@ -26,16 +26,17 @@ def operational_snapshot_load(
     """Load the six operational tables into a target store with declared types and defaults.
 
     Each source is read as stored and conformed to its declared schema; rows
-    are appended to the target in batches. Reports rows read from the source
+    are appended to the target in batches, the six tables as concurrent jobs. Reports rows read from the source
     and rows found in the target afterwards.
     """
     target_root = (target_root or work_folder(spark, "store")).rstrip("/")
+    sources = {name: read_source(spark, table_path(data_dir, name), name) for name in schemas.OPERATIONAL_TABLES}
+    run_concurrently(*[
+        (lambda n=name: write_batched(sources[n], f"{target_root}/{n}", batch_size=batch_size)) for name in sources
+    ])
     counts = []
-    for name in schemas.OPERATIONAL_TABLES:
-        source = read_source(spark, table_path(data_dir, name), name)
-        target = f"{target_root}/{name}"
-        write_batched(source, target, batch_size=batch_size)
-        written = spark.read.schema(schemas.TABLES[name]).parquet(target)
+    for name, source in sources.items():
+        written = spark.read.schema(schemas.TABLES[name]).parquet(f"{target_root}/{name}")
         for side, frame in (("read", source), ("written", written)):
             counts.append(frame.agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(name).alias("table_name"), F.lit(side).alias("side"), "n"
@@ -58,10 +59,14 @@ def clustered_layout(spark: SparkSession, data_dir: str, root: str | None = None
     root = (root or work_folder(spark, "layout")).rstrip("/")
     database = f"layout_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
-    counts = []
-    for name, layout in CLUSTERED_LAYOUTS.items():
-        table = write_clustered(
-            spark, read_table(spark, data_dir, name), f"{root}/{name}", f"{database}.{name}", layout["partition_by"], layout["sort_by"]
-        )
-        counts.append(table.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written"))
+    tables = run_concurrently(*[
+        (lambda n=name, layout=layout: write_clustered(
+            spark, read_table(spark, data_dir, n), f"{root}/{n}", f"{database}.{n}", layout["partition_by"], layout["sort_by"]
+        ))
+        for name, layout in CLUSTERED_LAYOUTS.items()
+    ])
+    counts = [
+        table.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written")
+        for name, table in zip(CLUSTERED_LAYOUTS, tables)
+    ]
     return _stack(counts)

@@ -13,15 +13,14 @@ anti-joined on ``delivery_id`` against every earlier load.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lastmile.operators import marts, metrics, warehouse as wh
-from lastmile.session import checkpoint_root, work_folder
+from lastmile.session import checkpoint_root, run_concurrently, work_folder
 from lastmile.sources.tables import read_table, read_tables
 from lastmile.sources.warehouse import Warehouse
 
@@ -45,18 +44,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def run_concurrently(*steps: Callable[[], object]) -> list[object]:
-    """Run independent steps as concurrent Spark jobs and return their results in order.
-
-    Spark schedules jobs submitted from several threads side by side, so
-    small independent writes share the executors instead of queueing. The
-    first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [future.result() for future in futures]
-
-
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five operational tables the daily load reads."""
     return {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}

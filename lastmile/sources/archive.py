@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastmile.session import run_concurrently
+
 
 def archive_by_date(
     df: DataFrame,
@@ -23,15 +25,17 @@ def archive_by_date(
     one row per ``key``. Both are partitioned by ``event_date``. Range
     partitioning on (date, key) gives each writer a run of whole dates and
     splits a busy date across writers, so files stay few and no task holds a
-    hot date. Returns one row per date with raw rows, processed rows and the
+    hot date. The two zones are written as concurrent jobs. Returns one row per date with raw rows, processed rows and the
     tier: ``cold`` once the date is ``cold_after_days`` old at ``as_of``
     (default today), else ``standard``.
     """
     ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
     dated = df.withColumn("event_date", F.to_date(ts))
     processed = dated.dropDuplicates([key])
-    for zone, rows in (("raw", dated), ("processed", processed)):
+    def write(zone: str, rows: DataFrame) -> None:
         rows.repartitionByRange("event_date", key).write.partitionBy("event_date").parquet(f"{root.rstrip('/')}/{zone}/{name}")
+
+    run_concurrently(lambda: write("raw", dated), lambda: write("processed", processed))
     return archive_tiers(dated, processed, key, as_of, cold_after_days)
 
 

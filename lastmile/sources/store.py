@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas
+from lastmile.session import run_concurrently
 
 
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
@@ -84,14 +85,18 @@ def copy_tables(
 ) -> DataFrame:
     """Copy each table whole to ``target_root/<name>`` and compare row counts on both sides.
 
-    The copy is counted by reading it back from the target.
+    Tables are copied as concurrent jobs; each copy is counted by reading it
+    back from the target.
     """
+    names = list(names)
+    targets = {name: f"{target_root.rstrip('/')}/{name}" for name in names}
+    run_concurrently(*[
+        (lambda n=name: tables[n].write.mode("errorifexists").parquet(targets[n])) for name in names
+    ])
     counts = []
     for name in names:
         source = tables[name]
-        target = f"{target_root.rstrip('/')}/{name}"
-        source.write.mode("errorifexists").parquet(target)
-        copied = spark.read.schema(source.schema).parquet(target)
+        copied = spark.read.schema(source.schema).parquet(targets[name])
         for side, frame in (("source", source), ("target", copied)):
             counts.append(
                 frame.agg(F.count(F.lit(1)).alias("n")).select(

@@ -269,3 +269,15 @@ def test_status_stream_reads_a_folder_table(spark, scratch):
     status = jobs.delivery_status_stream(spark, os.path.join(scratch, "tables"))
     expected = status_streams.current_status(read_table(spark, data_dir("sf0.001"), "delivery_updates"))
     assert_rows_equal(spark_rows(status), spark_rows(expected))
+
+
+def test_status_lookup_resolves_only_requested_ids(spark, scratch):
+    updates = spark.read.schema(schemas.DELIVERY_UPDATES).parquet(os.path.join(data_dir("odd"), "delivery_updates.parquet"))
+    table = os.path.join(scratch, "status")
+    for batch_id, part in enumerate(updates.randomSplit([1.0, 1.0], seed=3)):
+        changelog.write_changes(status_streams.status_candidates(part), table, batch_id)
+    full = status_streams.current_status(updates)
+    wanted = full.select("delivery_id").limit(25).union(spark.createDataFrame([("no-such-id",)], "delivery_id string"))
+    looked_up = status_streams.lookup_status(spark, table, wanted)
+    expected = full.join(wanted, "delivery_id", "left_semi")
+    assert_rows_equal(spark_rows(looked_up), spark_rows(expected))
