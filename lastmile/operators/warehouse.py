@@ -158,11 +158,16 @@ def already_loaded(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Distinct ``key`` values of the batch that the stored table already holds.
 
     The stored table (facts, customers) grows with every load while a batch
-    stays small, so the batch keys are the side adaptive execution can
-    broadcast: the stored table is scanned for one column and never
-    shuffled. The caller's anti join then runs against this small result.
+    stays small. Its keys are first narrowed to the batch's key range, a
+    filter that reaches the Parquet scan and skips row groups outside it, so
+    only candidate keys reach the semi join with the batch keys; adaptive
+    execution broadcasts the batch side once it has measured it.
     """
-    return stored.select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+    bounds = batch.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    candidates = stored.select(key)
+    if bounds["lo"] is not None:
+        candidates = candidates.filter(F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    return candidates.join(batch.select(key).distinct(), key, "left_semi").distinct()
 
 
 def new_customers(batch: DataFrame, existing: DataFrame | None, as_of: DateLike = None) -> DataFrame:
