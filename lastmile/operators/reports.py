@@ -455,3 +455,44 @@ def idle_vehicles(vehicles: DataFrame, trips: DataFrame, days: int = 30) -> Data
         )
         .filter(F.col("last_departure").isNull() | (F.col("last_departure") < F.timestamp_add("DAY", F.lit(-days), anchor)))
     )
+
+
+def driver_on_time_monthly(
+    deliveries: DataFrame, trips: DataFrame, drivers: DataFrame, grace_minutes: float = 30
+) -> DataFrame:
+    """On-time share and mean delay per driver and scheduled month, with a grace period.
+
+    Delivered deliveries with both times join their trip and the trip's
+    driver (unmatched drop). Deliveries are reduced per (trip, month) before
+    the trip join, so the join moves one row per trip and month.
+    """
+    delay = F.greatest(minutes_between("scheduled_datetime", "delivered_datetime"), F.lit(0.0))
+    per_trip = (
+        deliveries.filter(
+            (F.col("delivery_status") == "delivered")
+            & F.col("scheduled_datetime").isNotNull()
+            & F.col("delivered_datetime").isNotNull()
+            & F.col("trip_id").isNotNull()
+        )
+        .select("trip_id", F.trunc(F.col("scheduled_datetime").cast("date"), "month").alias("month"), delay.alias("delay"))
+        .groupBy("trip_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("delay") <= grace_minutes).alias("on_time"),
+            F.sum("delay").alias("delay_sum"),
+        )
+    )
+    per_driver = (
+        per_trip.join(trips.select("trip_id", "driver_id"), "trip_id")
+        .join(drivers.select("driver_id"), "driver_id")
+        .groupBy("driver_id", "month")
+        .agg(F.sum("n").alias("deliveries"), F.sum("on_time").alias("on_time"), F.sum("delay_sum").alias("delay_sum"))
+    )
+    return per_driver.select(
+        "driver_id",
+        "month",
+        "deliveries",
+        "on_time",
+        (F.col("on_time") / F.col("deliveries")).alias("on_time_share"),
+        (F.col("delay_sum") / F.col("deliveries")).alias("avg_delay_minutes"),
+    )

@@ -108,3 +108,9 @@ def idle_vehicles(spark: SparkSession, data_dir: str, days: int = 30) -> DataFra
     """Vehicles without a departure in the ``days`` days before the latest departure of the fleet."""
     vehicles, trips = read_tables(spark, data_dir, "vehicles", "trips")
     return reports.idle_vehicles(vehicles, trips, days=days)
+
+
+def driver_on_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time share and mean delay per driver and scheduled month, with a grace period."""
+    deliveries, trips, drivers = read_tables(spark, data_dir, "deliveries", "trips", "drivers")
+    return reports.driver_on_time_monthly(deliveries, trips, drivers)

@@ -35,6 +35,7 @@ JOBS = {
     "vehicle_maintenance_status": reports.vehicle_maintenance_status,
     "fuel_efficiency_by_vehicle_type": reports.fuel_efficiency_by_vehicle_type,
     "idle_vehicles": reports.idle_vehicles,
+    "driver_on_time_monthly": reports.driver_on_time_monthly,
 }
 
 
