@@ -38,6 +38,7 @@ SQL_JOBS = {
     "vehicle_eta_stream": jobs.vehicle_eta_stream,
     "vehicle_latest_position": jobs.vehicle_latest_position,
     "delivery_verification_stream": jobs.delivery_verification_stream,
+    "event_responses": jobs.event_responses,
 }
 
 
