@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000.0
+MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000.0
 KM_PER_DEGREE = 111.0
 OPEN_END = "9999-12-31"
@@ -78,6 +79,28 @@ def open_end_date() -> Column:
     return F.lit(OPEN_END).cast("date")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    micros = F.unix_micros(col(ts))
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
+def ratio_half_up(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
+    """The quotient of two decimals with up to two places, rounded once, half away from zero.
+
+    Decimal division keeps six places and would round twice. Here both sides are
+    whole numbers and the remainder is taken off before dividing, so the
+    quotient is exact. NULL or zero below gives NULL.
+    """
+    above, below = ((F.abs(col(side)) * 100).cast("decimal(38,0)") for side in (numerator, denominator))
+    twice = (above * (2 * 10**places) + below).cast("decimal(38,0)")
+    unit = F.nullif((below * 2).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    whole = ((twice - twice % unit) / unit).cast("decimal(38,0)")
+    sign = F.when((col(numerator) < 0) != (col(denominator) < 0), F.lit(-1)).otherwise(F.lit(1))
+    return (whole * sign / 10**places).cast(f"decimal(38,{places})")
+
+
 def event_ts(event_time: str = "event_time", received_at: str = "received_at") -> Column:
     """Event time, or the arrival time when the event carries none."""
     return F.coalesce(F.col(event_time), F.col(received_at))

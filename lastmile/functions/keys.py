@@ -12,8 +12,6 @@ reaches the driver.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +39,8 @@ def assign_surrogate_keys(
     for pid, n in sizes:
         offsets[pid] = running
         running += n
-    offset_map = F.create_map(*chain.from_iterable((F.lit(p), F.lit(o)) for p, o in offsets.items()))
+    by_partition = F.array(*(F.lit(offsets.get(p, 0)).cast("long") for p in range(max(offsets) + 1)))
     pid = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    key = F.coalesce(base.cast("long"), F.lit(0)) + offset_map[pid] + position + 1
+    key = F.coalesce(base.cast("long"), F.lit(0)) + by_partition[pid] + position + 1
     return stable.withColumn(key_col, key.cast("long"))

@@ -117,6 +117,10 @@ def request_fields(parsed: DataFrame) -> DataFrame:
     return parsed.select(*REQUEST_COLUMNS)
 
 
+# The end of the year 9999 in microseconds since 1970.
+LATEST_ARRIVAL_US = 253_402_300_800_000_000.0
+
+
 def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
@@ -167,19 +171,21 @@ def estimate_eta(requests: DataFrame, default_speed_kmh: float = DEFAULT_SPEED_K
 
     The speed defaults to ``default_speed_kmh`` when absent or null. ETA and
     minutes come from the unrounded distance; a speed of zero or less gives
-    no estimate.
+    no estimate, and neither does one so low that the arrival could not be
+    stored as a date or as whole minutes.
     """
     km = planar_distance_km("loc_lat", "loc_lon", "dest_lat", "dest_lon")
     speed = F.coalesce(F.col("current_speed_kmh"), F.lit(float(default_speed_kmh)))
     hours = F.when(F.col("speed") > 0, F.col("km") / F.col("speed"))
+    travel_us = F.when(hours * 3.6e9 + F.unix_micros("event_ts") < LATEST_ARRIVAL_US, F.rint(hours * 3.6e9))
     return (
         requests.withColumn("km", km)
         .withColumn("speed", speed)
         .select(
             "*",
             round_half_even("km", 2).alias("distance_remaining_km"),
-            F.timestamp_add("MICROSECOND", F.rint(hours * 3.6e9).cast("long"), F.col("event_ts")).alias("eta"),
-            F.rint(hours * 60).cast("int").alias("eta_minutes"),
+            F.timestamp_add("MICROSECOND", travel_us.try_cast("long"), F.col("event_ts")).alias("eta"),
+            F.rint(hours * 60).try_cast("int").alias("eta_minutes"),
         )
     )
 

@@ -44,10 +44,10 @@ def extract_recent_deliveries(
     status. The filter runs before the joins, so the trip join sees one
     day's deliveries and adaptive execution can broadcast them.
     """
-    anchor = deliveries.select(F.max("scheduled_datetime")).scalar()
+    oldest = deliveries.select(F.max("scheduled_datetime") - F.expr(f"INTERVAL {lookback}")).scalar()
     recent = deliveries.filter(
         (F.col("delivery_status") == "delivered")
-        & (F.col("scheduled_datetime") >= anchor - F.expr(f"INTERVAL {lookback}"))
+        & (F.col("scheduled_datetime") >= oldest)
     )
     trip_cols = trips.select(
         "trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime", "fuel_consumed_liters"

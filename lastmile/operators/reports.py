@@ -19,7 +19,7 @@ from lastmile.functions.columns import (
     hours_between,
     minutes_between,
     months_ago,
-    safe_divide,
+    ratio_half_up,
 )
 
 DateLike = dt.date | str | Column | None
@@ -165,8 +165,8 @@ def route_fuel_ranking(routes: DataFrame, trips: DataFrame, k: int = 10, by: str
             F.sum("liters").cast("decimal(38,2)").alias("total_liters"),
         )
     )
-    km_ratio = F.round(safe_divide(F.col("total_km") * 100, F.col("total_liters")), 2).cast("decimal(38,2)")
-    liter_ratio = F.round(safe_divide(F.col("total_liters") * 100, F.col("total_km")), 2).cast("decimal(38,2)")
+    km_ratio = ratio_half_up(F.col("total_km") * 100, "total_liters")
+    liter_ratio = ratio_half_up(F.col("total_liters") * 100, "total_km")
     ranked = pairs.select(
         F.concat_ws("", "origin_city", F.lit(" a "), "destination_city").alias("route_label"),
         "origin_city",
@@ -217,7 +217,7 @@ def maintenance_cost_per_km(
     )
     return per_type.select(
         "vehicle_type",
-        F.round(safe_divide("total_maintenance_cost", "total_km"), 2).cast("decimal(38,2)").alias("cost_per_km"),
+        ratio_half_up("total_maintenance_cost", "total_km").alias("cost_per_km"),
         "total_km",
         "total_maintenance_cost",
     )
@@ -423,9 +423,7 @@ def fuel_efficiency_by_vehicle_type(trips: DataFrame, routes: DataFrame, vehicle
             F.sum("liters").cast("decimal(38,2)").alias("total_liters"),
         )
     )
-    return measured.withColumn(
-        "km_per_liter", F.round(safe_divide("total_km", "total_liters"), 2).cast("decimal(38,2)")
-    )
+    return measured.withColumn("km_per_liter", ratio_half_up("total_km", "total_liters"))
 
 
 def idle_vehicles(vehicles: DataFrame, trips: DataFrame, days: int = 30) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.functions.columns import date_key, full_name, half_hour_key, open_end_date
+from lastmile.functions.columns import date_key, full_name, half_hour_key, open_end_date, ratio_half_up
 from lastmile.functions.keys import assign_surrogate_keys
 
 DateLike = dt.date | str | Column | None
@@ -294,15 +294,6 @@ def fact_as_of(fact: DataFrame, batch_id: int) -> DataFrame:
     return fact.filter(F.col("etl_batch_id") <= batch_id)
 
 
-def _ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column:
-    """``round(numerator / denominator, places)`` half away from zero, exactly, for integers."""
-    scale = 10 ** places
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(num) * (2 * scale) + den) / (den * 2))
-    return (F.signum(num) * magnitude / scale)
-
-
 def daily_totals(fact: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Per date: deliveries, on-time and late counts, mean delay, distance, fuel, revenue, cost.
 
@@ -340,7 +331,7 @@ def daily_totals(fact: DataFrame, loaded_at: dt.datetime | None = None) -> DataF
         F.col("total_fuel_liters").try_cast("decimal(12,2)").alias("total_fuel_liters"),
         F.col("on_time_deliveries").cast("long"),
         F.col("total_delayed").cast("long"),
-        F.when(F.col("delay_n") > 0, _ratio_half_up(F.col("delay_sum"), F.col("delay_n"), 2))
+        ratio_half_up(F.col("delay_sum").cast("decimal(20,0)"), F.col("delay_n").cast("decimal(20,0)"))
         .try_cast("decimal(8,2)")
         .alias("avg_delay_minutes"),
         F.col("total_revenue").try_cast("decimal(15,2)").alias("total_revenue"),
@@ -363,8 +354,8 @@ def apply_dimension_changes(
     A current row whose tracked attributes differ from the snapshot (NULLs
     equal to NULLs) changes. Type 2 closes it at ``as_of`` and opens a new
     version with a new key; type 1 overwrites the attributes in place, keeping
-    keys and validity. Rows missing from the snapshot stay as they are. The
-    result is the whole new dimension, to be written as a new snapshot.
+    keys and validity. Rows missing from the snapshot stay as they are; ids that
+    only the snapshot has open a first version with a new key. The result is the whole new dimension, to be written as a new snapshot.
     """
     changed_flag = "__changed"
     snap = snapshot.select(
@@ -377,23 +368,30 @@ def apply_dimension_changes(
     current = current.withColumn(changed_flag, F.coalesce(F.col("__present"), F.lit(False)) & differs)
     history = dim.filter(~F.col("is_current"))
     base_cols = dim.columns
+    opening = {"valid_from": _date(as_of), "valid_to": open_end_date(), "is_current": F.lit(True)}
+    types = {field.name: field.dataType for field in dim.schema}
+    unseen = snapshot.join(dim.select(natural_key).distinct(), natural_key, "left_anti").select(*[
+        opening.get(c, F.col(c) if c in snapshot.columns else F.lit(None)).cast(types[c]).alias(c)
+        for c in base_cols
+        if c != key
+    ])
     if scd_type == 1:
         updated = current.select(*[
             F.when(F.col(changed_flag), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in tracked else F.col(c)
             for c in base_cols
         ])
-        return history.unionByName(updated)
+        added = assign_surrogate_keys(unseen, key, [natural_key], _max_key(dim, key)).select(*base_cols)
+        return history.unionByName(updated).unionByName(added)
     unchanged = current.filter(~F.col(changed_flag)).select(*base_cols)
     changed = current.filter(F.col(changed_flag))
     replacements = {"valid_to": _date(as_of), "is_current": F.lit(False)}
     closed = changed.select(*[replacements.get(c, F.col(c)).alias(c) for c in base_cols])
-    opening = {"valid_from": _date(as_of), "valid_to": open_end_date(), "is_current": F.lit(True)}
     opened_rows = changed.select(*[
         (F.col(f"__new_{c}") if c in tracked else opening.get(c, F.col(c))).alias(c)
         for c in base_cols
         if c != key
     ])
-    opened = assign_surrogate_keys(opened_rows, key, [natural_key], _max_key(dim, key)).select(*base_cols)
+    opened = assign_surrogate_keys(opened_rows.unionByName(unseen), key, [natural_key], _max_key(dim, key)).select(*base_cols)
     return history.unionByName(unchanged).unionByName(closed).unionByName(opened)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.functions.columns import event_ts
+from lastmile.functions.columns import event_ts, utc_date
 from lastmile.operators import events
 from lastmile.session import work_folder
 from lastmile.sources.archive import archive_by_date
@@ -154,7 +154,7 @@ def deviation_summary_by_route_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def summarize_alerts(alerts: DataFrame) -> DataFrame:
     """Alerts, distinct vehicles and largest deviation per route and UTC day."""
-    return alerts.groupBy("route_id", F.to_date("event_time").alias("day")).agg(
+    return alerts.groupBy("route_id", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.countDistinct("vehicle_id").alias("vehicles"),
         F.max("deviation_km").alias("max_deviation_km"),
@@ -188,7 +188,7 @@ def lateness(events_df: DataFrame, stream: str, late_after: Column) -> DataFrame
         F.col("event_time").isNotNull()
     )
     lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
-    return rows.groupBy(F.to_date("received_at").alias("day")).agg(
+    return rows.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("received_at") - late_after > F.col("event_time")).alias("late_events"),
         F.floor(F.max(lag_us) / 1_000_000).cast("long").alias("max_lag_seconds"),

@@ -1,9 +1,8 @@
 """The daily star-schema load and the jobs built on the warehouse it writes.
 
-``daily_load`` runs the calendars and the vehicle, driver and route
-dimensions (each only when empty) side by side with the extract and the
-transform, then appends new customers, new facts and refreshes the daily
-totals of the dates it touched.
+``daily_load`` fills the calendars and adds new vehicles, drivers and routes to
+their dimensions side by side with the extract and the transform, then appends
+new customers and new facts and refreshes the daily totals of the batch's dates.
 Intermediate results are checkpointed to the shared checkpoint folder, which
 cuts lineage so a lost executor only recomputes from the last checkpoint. A
 failing stage raises; a rerun of a batch appends nothing, because facts are
@@ -13,7 +12,8 @@ anti-joined on ``delivery_id`` against every earlier load.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,27 @@ def refresh_daily_totals(store: Warehouse, touched_dates: DataFrame, loaded_at:
     store.overwrite_partitions("daily_delivery_totals", wh.daily_totals(touched, loaded_at), ["date_key"])
 
 
+def add_new_members(
+    store: Warehouse, name: str, source: DataFrame, natural_key: str, build: Callable[..., DataFrame]
+) -> None:
+    """Fill an empty dimension, or add the members that appeared since; stored keys never change."""
+    stored = store.read(name)
+    if stored is None or stored.isEmpty():
+        store.write_if_empty(name, build(source))
+        return
+    missing = source.join(stored.select(natural_key).distinct(), natural_key, "left_anti")
+    if not missing.isEmpty():
+        store.append(name, build(missing, existing=stored))
+
+
+def extend_calendar(spark: SparkSession, store: Warehouse, batch: DataFrame) -> None:
+    """Add the days up to the batch's latest scheduled day that the calendar lacks."""
+    last = batch.agg(F.max(F.to_date("scheduled_datetime"))).first()[0]
+    stored = store.read("dim_date").agg(F.max("full_date")).first()[0]
+    if last and last > stored:
+        store.append("dim_date", wh.dim_date(spark, str(stored + dt.timedelta(days=1)), str(last)))
+
+
 def daily_load(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -92,18 +113,19 @@ def daily_load(
         transformed = metrics.transform_deliveries(extract).checkpoint(eager=True)
         return extracted, transformed, transformed.count()
 
-    # Calendars, the batch and the three load-once dimensions do not depend on
+    # Calendars, the batch and the three snapshot dimensions do not depend on
     # each other, so they run side by side.
     (extracted, transformed, transformed_n), *_ = run_concurrently(
         extract_and_transform,
         lambda: store.write_if_empty("dim_date", wh.dim_date(spark, *calendar)),
         lambda: store.write_if_empty("dim_time", wh.dim_time(spark)),
-        lambda: store.write_if_empty("dim_vehicle", wh.dim_vehicle(tables["vehicles"], as_of)),
-        lambda: store.write_if_empty("dim_driver", wh.dim_driver(tables["drivers"], as_of)),
-        lambda: store.write_if_empty("dim_route", wh.dim_route(tables["routes"])),
+        lambda: add_new_members(store, "dim_vehicle", tables["vehicles"], "vehicle_id", partial(wh.dim_vehicle, as_of=as_of)),
+        lambda: add_new_members(store, "dim_driver", tables["drivers"], "driver_id", partial(wh.dim_driver, as_of=as_of)),
+        lambda: add_new_members(store, "dim_route", tables["routes"], "route_id", wh.dim_route),
     )
     loaded = 0
     if transformed is not None:
+        extend_calendar(spark, store, transformed)
         customers = wh.new_customers(transformed, store.read("dim_customer"), as_of)
         if not customers.isEmpty():
             store.append("dim_customer", customers)
@@ -112,7 +134,8 @@ def daily_load(
         loaded = facts.count()
         if loaded:
             store.append("fact_deliveries", facts.sortWithinPartitions("date_key"), ["etl_batch_id"])
-            refresh_daily_totals(store, facts, loaded_at)
+        # Also without new facts: a run that stopped before this step is made up for here.
+        refresh_daily_totals(store, wh.date_time_keys(transformed), loaded_at)
     return spark.createDataFrame([(int(batch_id), extracted, transformed_n, loaded, 0)], LOAD_REPORT)
 
 

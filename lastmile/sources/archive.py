@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastmile.functions.columns import utc_date
 from lastmile.session import run_concurrently
 
 
@@ -22,21 +23,31 @@ def archive_by_date(
     """Write ``df`` under ``root/raw/<name>`` and ``root/processed/<name>`` by UTC event date.
 
     The raw zone keeps every row, repeats included; the processed zone keeps
-    one row per ``key``. Both are partitioned by ``event_date``. Range
-    partitioning on (date, key) gives each writer a run of whole dates and
-    splits a busy date across writers, so files stay few and no task holds a
-    hot date. The two zones are written as concurrent jobs. Returns one row per date with raw rows, processed rows and the
-    tier: ``cold`` once the date is ``cold_after_days`` old at ``as_of``
-    (default today), else ``standard``.
+    one row per ``key``. Each run fills its own part of a date, named by the
+    day it ran (``as_of``, default today): later days add to the archive, also
+    for events that arrive late, and a rerun replaces what it wrote before.
+    Range partitioning on (date, key) splits a busy date across writers. The
+    listing covers all dates archived so far, counted from the written zones:
+    raw rows, distinct keys and the tier, ``cold`` once the date is
+    ``cold_after_days`` old at ``as_of``, else ``standard``.
     """
     ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
-    dated = df.withColumn("event_date", F.to_date(ts))
-    processed = dated.dropDuplicates([key])
-    def write(zone: str, rows: DataFrame) -> None:
-        rows.repartitionByRange("event_date", key).write.partitionBy("event_date").parquet(f"{root.rstrip('/')}/{zone}/{name}")
+    run = str(as_of or dt.datetime.now(dt.timezone.utc).date())
+    dated = df.withColumn("event_date", utc_date(ts)).withColumn("run", F.lit(run))
+    zones = {zone: f"{root.rstrip('/')}/{zone}/{name}" for zone in ("raw", "processed")}
 
-    run_concurrently(lambda: write("raw", dated), lambda: write("processed", processed))
-    return archive_tiers(dated, processed, key, as_of, cold_after_days)
+    def write(zone: str, rows: DataFrame) -> None:
+        (
+            rows.repartitionByRange("event_date", key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "run")
+            .parquet(zones[zone])
+        )
+
+    run_concurrently(lambda: write("raw", dated), lambda: write("processed", dated.dropDuplicates([key])))
+    raw, processed = (df.sparkSession.read.schema(dated.schema).parquet(zones[zone]) for zone in ("raw", "processed"))
+    return archive_tiers(raw, processed, key, as_of, cold_after_days)
 
 
 def archive_tiers(raw: DataFrame, processed: DataFrame, key: str, as_of, cold_after_days: int) -> DataFrame:

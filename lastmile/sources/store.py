@@ -70,14 +70,14 @@ def write_batched(
     properties: Mapping[str, str] | None = None,
     table: str | None = None,
 ) -> None:
-    """Append rows in batches: JDBC inserts of ``batch_size`` rows, or files of at most that many rows."""
+    """Append rows: over JDBC in inserts of ``batch_size`` rows, else as files of the size that Spark's tasks give."""
     if fmt == "jdbc":
         writer = df.write.format("jdbc").option("url", target).option("dbtable", table).option("batchsize", batch_size)
         for key, value in (properties or {}).items():
             writer = writer.option(key, value)
         writer.mode("append").save()
         return
-    df.write.mode("append").option("maxRecordsPerFile", batch_size).format(fmt).save(target)
+    df.write.mode("append").format(fmt).save(target)
 
 
 def copy_tables(
@@ -121,7 +121,7 @@ def copy_tables(
 CLUSTERED_LAYOUTS = {
     "trips": {"partition_by": ["status"], "sort_by": ["departure_datetime"]},
     "deliveries": {"partition_by": ["delivery_status"], "sort_by": ["scheduled_datetime"]},
-    "drivers": {"partition_by": ["status"], "sort_by": []},
+    "drivers": {"partition_by": ["status"], "sort_by": ["driver_id"]},
     "maintenance": {"partition_by": [], "sort_by": ["vehicle_id"]},
 }
 

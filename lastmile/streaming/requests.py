@@ -1,14 +1,14 @@
 """Streams over the vehicle request feed: verification, ETA tracking and deviation alerts.
 
-Re-sent copies of a request share its ``event_id`` and arrival time. They are
-dropped by streaming de-duplication under a watermark on the arrival time, so
-its state only spans the watermark delay. Tracking rows and alerts are keyed
-by (vehicle, event time) with the smallest event id winning; that rule is
-applied per micro-batch and again when the table is read, so an event that
-arrives hours late is never dropped and never duplicated. Each handler keeps
-its micro-batch result for the duration of the batch only, so the checks and
-writes that follow do not re-run the parsing and de-duplication; micro-batches
-with no rows (run only to advance the watermark) write nothing.
+Re-sent copies of a request share its ``event_id``. No streaming state is kept
+to drop them, because a watermark would also drop requests that land out of
+order. Instead every table has a key that copies share: tracking rows and alerts
+are keyed by (vehicle, event time) with the smallest event id winning, answers by
+event id. That rule is applied per micro-batch and again when the table is read,
+so a request is neither lost nor doubled however late it lands. Each handler
+keeps its micro-batch result for the duration of the batch only, so the checks
+and writes that follow do not re-run the parsing; micro-batches without rows
+write nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +33,13 @@ ALERT_COLUMNS = [
 VERIFY_COLUMNS = [
     "event_id", "delivery_id", "status_code", "tracking_number", "status", "delivered_datetime", "is_completed",
 ]
+# Types of the columns above that are not strings.
+COLUMN_TYPES = {
+    "event_id": "long", "event_time": "timestamp", "eta": "timestamp", "delivered_datetime": "timestamp",
+    "eta_minutes": "int", "status_code": "int", "is_completed": "boolean", "loc_lat": "double", "loc_lon": "double",
+    "dest_lat": "double", "dest_lon": "double", "distance_remaining_km": "double", "current_speed_kmh": "double",
+    "deviation_km": "double",
+}
 POSITION_COLUMNS = ["vehicle_id", "event_time", "loc_lat", "loc_lon", "distance_remaining_km", "eta"]
 
 
@@ -42,14 +49,6 @@ def _first_by_id() -> list:
 EVENT_KEY = ["vehicle_id", "event_time"]
 
 
-def deduplicated(requests: DataFrame, endpoint: str | None, delay: str = "10 minutes") -> DataFrame:
-    """Requests of one endpoint with re-sent copies removed (batch or stream)."""
-    rows = requests if endpoint is None else requests.filter(F.col("endpoint") == endpoint)
-    if rows.isStreaming:
-        return rows.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-    return rows.dropDuplicates(["event_id"])
-
-
 def tracking_rows(requests: DataFrame, default_speed_kmh: float = events.DEFAULT_SPEED_KMH) -> DataFrame:
     """Tracking rows of valid ETA requests, one candidate per (vehicle, event time).
 
@@ -119,27 +118,36 @@ def compact_alerts(spark: SparkSession, table: str) -> int | None:
     return changelog.compact(spark, table, EVENT_KEY, _first_by_id(), latest=False)
 
 
-def read_tracking(spark: SparkSession, table: str) -> DataFrame | None:
+def read_tracking(spark: SparkSession, table: str) -> DataFrame:
+    """One row per vehicle and event time; empty before the first request."""
     resolved = changelog.resolve(spark, table, EVENT_KEY, _first_by_id(), latest=False)
-    return None if resolved is None else resolved.select(*TRACKING_COLUMNS)
+    return _or_empty(spark, resolved, TRACKING_COLUMNS)
 
 
-def read_alerts(spark: SparkSession, table: str) -> DataFrame | None:
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """One alert per vehicle and event time; empty before the first one."""
     resolved = changelog.resolve(spark, table, EVENT_KEY, _first_by_id(), latest=False)
-    return None if resolved is None else resolved.select(*ALERT_COLUMNS)
+    return _or_empty(spark, resolved, ALERT_COLUMNS)
 
 
-def read_verifications(spark: SparkSession, table: str) -> DataFrame | None:
+def read_verifications(spark: SparkSession, table: str) -> DataFrame:
     """Answers per request; a request answered in two batches keeps its first answer."""
     changes = changelog.read_changes(spark, table)
-    if changes is None:
-        return None
-    return changelog.pick(changes, ["event_id"], [F.col(changelog.BATCH_COLUMN)], latest=False).select(*VERIFY_COLUMNS)
+    if changes is not None:
+        changes = changelog.pick(changes, ["event_id"], [F.col(changelog.BATCH_COLUMN)], latest=False)
+    return _or_empty(spark, changes, VERIFY_COLUMNS)
 
 
-def read_positions(spark: SparkSession, table: str) -> DataFrame | None:
+def read_positions(spark: SparkSession, table: str) -> DataFrame:
+    """The latest position of each vehicle; empty before the first request."""
     resolved = changelog.resolve(spark, table, ["vehicle_id"], [F.col("event_time"), -F.col("event_id")])
-    return None if resolved is None else resolved.select(*POSITION_COLUMNS)
+    return _or_empty(spark, resolved, POSITION_COLUMNS)
+
+
+def _or_empty(spark: SparkSession, rows: DataFrame | None, columns: list[str]) -> DataFrame:
+    if rows is not None:
+        return rows.select(*columns)
+    return spark.createDataFrame([], ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns))
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None) -> StreamingQuery:
@@ -154,7 +162,6 @@ def start_tracking_stream(
     checkpoint: str,
     positions_table: str | None = None,
     processing_time: str | None = None,
-    dedup_delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Append tracking rows of ETA requests; optionally keep latest positions per vehicle."""
 
@@ -169,7 +176,7 @@ def start_tracking_stream(
         finally:
             rows.unpersist()
 
-    return _start(deduplicated(requests, "eta", dedup_delay), handle, checkpoint, processing_time)
+    return _start(requests.filter(F.col("endpoint") == "eta"), handle, checkpoint, processing_time)
 
 
 def start_alert_stream(
@@ -178,7 +185,6 @@ def start_alert_stream(
     table: str,
     checkpoint: str,
     processing_time: str | None = None,
-    dedup_delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Append route-deviation alerts for every deviated position, with no cool-down."""
 
@@ -190,7 +196,7 @@ def start_alert_stream(
         finally:
             rows.unpersist()
 
-    return _start(deduplicated(requests, "deviation", dedup_delay), handle, checkpoint, processing_time)
+    return _start(requests.filter(F.col("endpoint") == "deviation"), handle, checkpoint, processing_time)
 
 
 def start_verification_stream(
@@ -199,7 +205,6 @@ def start_verification_stream(
     table: str,
     checkpoint: str,
     processing_time: str | None = None,
-    dedup_delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Answer verify requests against the status table as it stands at each micro-batch.
 
@@ -209,7 +214,7 @@ def start_verification_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests_ = events.validate_requests(events.parse_requests(batch.filter(F.col("endpoint") == "verify")))
+        requests_ = events.validate_requests(events.parse_requests(batch.dropDuplicates(["event_id"])))
         requests_ = requests_.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if requests_.isEmpty():
@@ -220,4 +225,4 @@ def start_verification_stream(
         finally:
             requests_.unpersist()
 
-    return _start(deduplicated(requests, "verify", dedup_delay), handle, checkpoint, processing_time)
+    return _start(requests.filter(F.col("endpoint") == "verify"), handle, checkpoint, processing_time)

@@ -21,6 +21,11 @@ SWEEP_INTERVAL = "5 minutes"
 
 STATUS_COLUMNS = ["delivery_id", "tracking_number", "status", "delivered_datetime", "updated_at"]
 
+STATUS_SCHEMA = (
+    "delivery_id string, tracking_number string, status string, delivered_datetime timestamp, updated_at timestamp"
+)
+PENDING_SCHEMA = "delivery_id string, tracking_number string, status string, updated_at timestamp"
+
 
 def _status_order() -> list:
     return [F.col("updated_at"), F.col("event_id")]
@@ -46,9 +51,10 @@ def pending_deliveries(status: DataFrame) -> DataFrame:
     )
 
 
-def read_status(spark: SparkSession, table: str) -> DataFrame | None:
+def read_status(spark: SparkSession, table: str) -> DataFrame:
+    """The current status of every delivery; empty before the first update."""
     resolved = changelog.resolve(spark, table, ["delivery_id"], _status_order(), latest=True)
-    return None if resolved is None else resolved.select(*STATUS_COLUMNS)
+    return spark.createDataFrame([], STATUS_SCHEMA) if resolved is None else resolved.select(*STATUS_COLUMNS)
 
 
 def lookup_status(spark: SparkSession, table: str, delivery_ids: DataFrame) -> DataFrame:
@@ -60,8 +66,7 @@ def lookup_status(spark: SparkSession, table: str, delivery_ids: DataFrame) -> D
     """
     rows = changelog.current_rows(spark, table)
     if rows is None:
-        return spark.createDataFrame([], "delivery_id string, tracking_number string, status string, "
-                                         "delivered_datetime timestamp, updated_at timestamp")
+        return spark.createDataFrame([], STATUS_SCHEMA)
     wanted = rows.join(delivery_ids.select("delivery_id").distinct(), "delivery_id", "left_semi")
     return changelog.pick(wanted, ["delivery_id"], _status_order(), latest=True).select(*STATUS_COLUMNS)
 
@@ -70,13 +75,25 @@ def compact_status(spark: SparkSession, table: str) -> int | None:
     return changelog.compact(spark, table, ["delivery_id"], _status_order(), latest=True)
 
 
-def read_pending(spark: SparkSession, pending_table: str) -> DataFrame | None:
+def write_sweep(pending: DataFrame, pending_table: str, batch_id: int) -> None:
+    """Store one sweep in place of the last but one, so that old sweeps do not pile up.
+
+    A marker row without a delivery records the sweep even when nothing is pending.
+    """
+    marker = pending.sparkSession.range(1).select(
+        *[F.lit(None).cast(field.dataType).alias(field.name) for field in pending.schema], F.lit(False).alias("listed")
+    )
+    rows = pending.withColumn("listed", F.lit(True)).unionByName(marker).withColumn("sweep", F.lit(int(batch_id)).cast("long"))
+    changelog.write_changes(rows, pending_table, batch_id % 2)
+
+
+def read_pending(spark: SparkSession, pending_table: str) -> DataFrame:
     """The most recent sweep: the pending list written by the latest micro-batch."""
     sweeps = changelog.read_changes(spark, pending_table)
     if sweeps is None:
-        return None
-    last = sweeps.select(F.max(changelog.BATCH_COLUMN)).scalar()
-    return sweeps.filter(F.col(changelog.BATCH_COLUMN) == last).drop(changelog.BATCH_COLUMN)
+        return spark.createDataFrame([], PENDING_SCHEMA)
+    last = sweeps.select(F.max("sweep")).scalar()
+    return sweeps.filter((F.col("sweep") == last) & F.col("listed")).drop("sweep", "listed", changelog.BATCH_COLUMN)
 
 
 def start_status_stream(
@@ -91,7 +108,7 @@ def start_status_stream(
 
     Each micro-batch appends its per-delivery candidates as its own partition.
     With ``pending_table``, every micro-batch also rewrites the list of
-    pending deliveries (the sweep) as a new partition, so ``processing_time='5 minutes'`` refreshes
+    pending deliveries (the sweep), so ``processing_time='5 minutes'`` refreshes
     it every five minutes; without a processing time the stream drains what is
     available and stops. With ``compact_every``, every that many micro-batches
     the table is compacted into a snapshot so reads stay bounded.
@@ -103,7 +120,7 @@ def start_status_stream(
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact_status(spark, table)
         if pending_table is not None:
-            changelog.write_changes(pending_deliveries(read_status(spark, table)), pending_table, batch_id)
+            write_sweep(pending_deliveries(read_status(spark, table)), pending_table, batch_id)
 
     writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
