@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.llm.frames import id_and_text, saved, spread_join
+from lastmile.llm.frames import flagged, id_and_text, saved, spread_join
 
 PREFIX_CHARS = 256
-# Bits of the broadcast filter of contested groups; 2^23 bits are 1 MB at any corpus size.
-FILTER_BITS = 1 << 23
-_BITMAP_BITS = 8 * 4096  # of one bitmap that Spark's bitmap functions build
 
 
 def squeezed(text: Column) -> Column:
@@ -18,17 +15,6 @@ def squeezed(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\t-\\r]+", "")
 
 
-def _contested_groups(rows: DataFrame) -> DataFrame:
-    """A fixed-size bitmap of the (length, prefix hash) groups that hold several rows."""
-    groups = rows.groupBy("size", "prefix_hash").count().where("count > 1")
-    slot = F.pmod(F.xxhash64("size", "prefix_hash"), F.lit(FILTER_BITS))
-    return (
-        groups.select(slot.alias("slot"))
-        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    )
-
-
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_all: bool = False
 ) -> DataFrame:
@@ -46,16 +32,10 @@ def exact_duplicates(
     rows = id_and_text(docs, id_col, text_col).select(
         "id", "text", F.length(text).alias("size"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix_hash")
     )
-    slot = F.pmod(F.xxhash64("size", "prefix_hash"), F.lit(FILTER_BITS))
-    position = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_contested = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    groups = rows.groupBy("size", "prefix_hash").count().where("count > 1")
     digest = F.unhex(F.sha2(text, 256))
     marks = saved(
-        rows.withColumn("bucket", F.bitmap_bucket_number(slot))
-        .join(F.broadcast(_contested_groups(rows)), "bucket", "left")
-        .withColumn("contested", is_contested)
-        .select(
+        flagged(rows, groups, ["size", "prefix_hash"], "contested").select(
             "id",
             F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             "contested",

@@ -15,6 +15,8 @@ from lastmile.session import checkpoint_root, work_folder
 # A key that holds a large share of all rows is dealt over this many parts in a join.
 SPREAD = 16
 
+# Bits of the bitmap that marks keys before a shuffle.
+FILTER_BITS = 1 << 23
 # Text that one call of a batch function gets, so that its arrays stay small.
 BATCH_BYTES = 8 << 20
 
@@ -90,6 +92,28 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def flagged(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """Adds the boolean ``flag``: true for all rows whose ``columns`` are among ``keys``, and for few others.
+
+    The keys are broadcast as a bitmap of fixed size, 1 MB at any number of
+    keys, so that rows can be told apart before a shuffle.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    bitmap = (
+        keys.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("bucket_"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits_"))
+    )
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits_", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("bucket_", F.bitmap_bucket_number(slot))
+        .join(F.broadcast(bitmap), "bucket_", "left")
+        .withColumn(flag, F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False)))
+        .drop("bucket_", "bits_")
+    )
+
+
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows to one row per key, dealing each key over ``SPREAD`` tasks."""
     part = F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")

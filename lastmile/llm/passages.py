@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastmile.llm.components import connected_components
-from lastmile.llm.frames import id_and_text, map_batches, saved, schema_with_id, spread_join, stored, texts_of, words_of
+from lastmile.llm.frames import flagged, id_and_text, map_batches, saved, schema_with_id, stored, texts_of, words_of
 
 SHINGLE_WORDS = 5
 REACH = 6  # a cut is the smallest hash among this many words on either side
@@ -87,9 +87,10 @@ def _paragraph_table(docs: DataFrame) -> DataFrame:
     return map_batches(docs, start, schema)
 
 
-def _band_keys(table: DataFrame, bands: int, rows: int = 3) -> DataFrame:
+def _band_keys(table: DataFrame, similarity: float, rows: int = 3) -> DataFrame:
     """``key`` and ``hash``: paragraphs that share a key have the same smallest hashes in one band."""
     schema = T.StructType.fromDDL("keys array<long>, hash long")
+    bands = bands_for(similarity, rows=rows)
 
     def start():
         def step(batch: pa.RecordBatch) -> dict[str, object]:
@@ -114,13 +115,16 @@ def _band_keys(table: DataFrame, bands: int, rows: int = 3) -> DataFrame:
 
         return step
 
-    return map_batches(table.select("hash", "shingles"), start, schema).select(F.explode("keys").alias("key"), "hash")
+    # Fewer shingles than this are either all shared or too few to be similar.
+    least = int(np.ceil(similarity / (1 - similarity) - 1e-9))
+    long_enough = table.where(F.length("shingles") >= 4 * least).select("hash", "shingles")
+    return map_batches(long_enough, start, schema).select(F.explode("keys").alias("key"), "hash")
 
 
 def _similar_paragraphs(table: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` between different paragraphs whose shingles have at least that Jaccard similarity."""
     whole = Window.partitionBy("key")
-    keyed = _band_keys(table, bands_for(similarity)).select(
+    keyed = _band_keys(table, similarity).select(
         "key", "hash", F.min("hash").over(whole).alias("least"), F.max("hash").over(whole).alias("last")
     )
     shared = saved(keyed.where("least <> last").select("key", "hash").distinct())
@@ -132,7 +136,8 @@ def _similar_paragraphs(table: DataFrame, similarity: float) -> DataFrame:
         .distinct()
     )
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    sets = table.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("shingles").alias("shingles"))
+    near = flagged(table.select("hash", "shingles"), wanted, ["hash"], "wanted").where("wanted")
+    sets = near.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("shingles").alias("shingles"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     schema = T.StructType.fromDDL("a long, b long")
 
@@ -161,8 +166,7 @@ def repeated_passages(
     from 0), ``n_words``, ``component_id`` and ``kept``. Paragraphs are the same
     when they are identical or their five-word shingles have a Jaccard
     similarity of at least ``similarity``; paragraphs connected in this way
-    form a component, of which the occurrence with the smallest id and position
-    is kept. Adjacent paragraphs of a text with the same verdict are one
+    form a component, which stays in the document with the smallest id. Adjacent paragraphs of a text with the same verdict are one
     passage. NULL and empty texts have none; repeats within one document only,
     repeated rows included, do not count, nor do runs of one repeated word,
     which offer no place to cut.
@@ -170,18 +174,17 @@ def repeated_passages(
     table = stored(_paragraph_table(id_and_text(docs, id_col, text_col)), "paragraphs")
     links = saved(_similar_paragraphs(table, similarity))
     roots = connected_components(links).withColumnRenamed("node", "hash")
-    place = F.struct("id", "first_word")
-    found = table.groupBy("hash").agg(F.min(place).alias("first"), F.min("id").alias("least"), F.max("id").alias("last"))
-    rooted = found.join(roots, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
-    near = rooted.join(roots.select("hash"), "hash", "left_semi")
-    merged = near.groupBy("root").agg(
-        F.min("first").alias("first"), F.min("least").alias("least"), F.max("last").alias("last")
-    )
-    single = rooted.join(roots.select("hash"), "hash", "left_anti").where("least <> last").select("hash", "root", "first")
-    several = near.select("hash", "root").join(merged.where("least <> last").select("root", "first"), "root")
-    repeated = saved(single.unionByName(several.select("hash", "root", "first")))
-    marked = spread_join(table.select("id", "first_word", "n_words", "hash"), repeated, "hash").select(
-        "id", "first_word", "n_words", "root", (place == F.col("first")).alias("kept")
+    found = table.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+    near = found.join(roots, "hash")
+    merged = near.groupBy("root").agg(F.min("least").alias("least"), F.max("last").alias("last"))
+    single = found.join(roots.select("hash"), "hash", "left_anti").withColumn("root", F.col("hash"))
+    several = near.select("hash", "root").join(merged, "root")
+    names = ["hash", "root", "least", "last"]
+    repeated = saved(single.select(names).unionByName(several.select(names)).where("least <> last").drop("last"))
+    # Both sides are dealt out for this join alone, so that adaptive execution can split a frequent passage.
+    places = flagged(table.select("id", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
+    marked = places.join(repeated, "hash").select(
+        "id", "first_word", "n_words", "root", F.col("id").eqNullSafe(F.col("least")).alias("kept")
     )
     by_text = Window.partitionBy("id").orderBy("first_word")
     end_before = F.lag(F.col("first_word") + F.col("n_words")).over(by_text)
