@@ -64,10 +64,10 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str
         vocabulary: dict[bytes, int] = {}
         items = Items([], [], [], vocabulary)
         for row in block:
-            words = words_of(row["text"] or "")
+            words = words_of((row["text"] or "").lower())
             if words:
                 last = row["answer"] or _SENTENCE_END.split(row["text"].strip())[-1]
-                for text, into in ((words, items.words), (words_of(last), items.answers)):
+                for text, into in ((words, items.words), (words_of(last.lower()), items.answers)):
                     into.append(np.array([vocabulary.setdefault(word, len(vocabulary)) for word in text], dtype=np.int32))
                 items.ids.append(row["id"])
         if items.ids:
@@ -85,7 +85,7 @@ def _coded(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
         def step(batch: pa.RecordBatch) -> dict[str, object]:
             codes = []
             for text in texts_of(batch):
-                words = words_of(text)
+                words = words_of(text.lower())  # also letters beyond ASCII
                 codes.append(np.fromiter(map(number, words, repeat(-1)), kind, len(words)).tobytes())
             return {"id": batch.column("id"), "codes": codes}
 
