@@ -21,6 +21,8 @@ from lastmile.llm.frames import flagged, id_and_text, map_batches, saved, schema
 
 SHINGLE_WORDS = 5
 REACH = 6  # a cut is the smallest hash among this many words on either side
+# Paragraphs per key up to which all pairs of a key are compared.
+PAIRWISE_LIMIT = 64
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -122,22 +124,90 @@ def _band_keys(table: DataFrame, similarity: float, rows: int = 3) -> DataFrame:
 
 
 def _similar_paragraphs(table: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between different paragraphs whose shingles have at least that Jaccard similarity."""
+    """Links ``a``, ``b`` that connect different paragraphs whose shingles have at least that Jaccard similarity.
+
+    Paragraphs of a key that few share are compared with each other. A key that
+    many share, such as that of a frequent passage's last words with different
+    words after them, is left to :func:`_links_by_rare_shingles`.
+    """
     whole = Window.partitionBy("key")
     keyed = _band_keys(table, similarity).select(
         "key", "hash", F.min("hash").over(whole).alias("least"), F.max("hash").over(whole).alias("last")
     )
     shared = saved(keyed.where("least <> last").select("key", "hash").distinct())
-    pairs = saved(
-        shared.select("key", F.col("hash").alias("a"))
-        .join(shared.select("key", F.col("hash").alias("b")), "key")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
-    wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
+    wanted = shared.select("hash").distinct()
     near = flagged(table.select("hash", "shingles"), wanted, ["hash"], "wanted").where("wanted")
     sets = near.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("shingles").alias("shingles"))
+    sets = stored(sets, "shingle-sets")
+    crowded = saved(shared.groupBy("key").count().where(F.col("count") > PAIRWISE_LIMIT).select("key"))
+    few = shared.join(crowded, "key", "left_anti")
+    pairs = few.toDF("key", "a").join(few.toDF("key", "b"), "key").where("a < b").select("a", "b").distinct()
+    many = shared.join(crowded, "key", "left_semi").select("hash").distinct()
+    dense = _links_by_rare_shingles(sets.join(many, "hash", "left_semi"), similarity)
+    return _verified(pairs, sets, similarity).unionByName(dense)
+
+
+def _links_by_rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """Like :func:`_similar_paragraphs` for the paragraphs in ``sets``, exact and without all pairs of a group.
+
+    Similar sets share one of their rarest shingles: the larger set has it among
+    the first ``1 - similarity`` of its shingles, the smaller among even fewer.
+    Of the sets that meet in a shingle, each is compared with the smallest one;
+    only those unlike it are compared with the others.
+    """
+    members = saved(_rare_shingles(sets, similarity))
+    centres = members.where("home").groupBy("shingle").agg(F.min(F.struct("size", "hash"))["hash"].alias("centre"))
+    met = saved(members.join(centres, "shingle"))
+    spokes = met.where("hash <> centre").select(F.col("hash").alias("a"), F.col("centre").alias("b")).distinct()
+    star = saved(_verified(spokes, sets, similarity))
+    linked = star.select(F.col("a").alias("hash"), F.col("b").alias("centre"), F.lit(True).alias("found"))
+    is_linked = F.col("found").isNotNull() | (F.col("hash") == F.col("centre"))
+    placed = met.join(linked, ["hash", "centre"], "left").withColumn("linked", is_linked)
+    placed = saved(placed.select("shingle", "hash", "size", "home", "linked"))
+    larger = placed.select("shingle", F.col("hash").alias("a"), F.col("size").alias("size_a"), "linked")
+    smaller = placed.where("home").select("shingle", F.col("hash").alias("b"), F.col("size").alias("size_b"), "linked")
+    fits = (F.struct("size_b", "b") < F.struct("size_a", "a")) & (F.col("size_b") >= F.col("size_a") * similarity - 1e-9)
+    unlike = larger.where("NOT linked").drop("linked").join(smaller.drop("linked"), "shingle")
+    others = larger.where("linked").drop("linked").join(smaller.where("NOT linked").drop("linked"), "shingle")
+    rest = unlike.unionByName(others).where(fits).select("a", "b").distinct()
+    return star.unionByName(_verified(rest, sets, similarity))
+
+
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``shingle``, ``hash``, ``size`` and ``home``: the rarest shingles of each set, but for those no other set has.
+
+    ``home`` marks the shingles by which a set meets those at least as large.
+    """
+    schema = T.StructType.fromDDL("hash long, size int, shingles array<int>")
+
+    def start():
+        def step(batch: pa.RecordBatch) -> dict[str, object]:
+            found = [np.unique(np.frombuffer(data, dtype="<i4")) for data in batch.column("shingles").to_pylist()]
+            return {"hash": batch.column("hash"), "size": list(map(len, found)), "shingles": found}
+
+        return step
+
+    single = stored(map_batches(sets.select("hash", "shingles"), start, schema), "shingles")
+    single = single.select("hash", "size", F.explode("shingles").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = (
+        single.join(counts, "shingle")
+        .groupBy("hash", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
+    )
+    size, alone = F.col("size"), F.col("size") - F.size("common")
+    meets_smaller = size - F.ceil(size * similarity - 1e-9) + 1 - alone
+    meets_larger = size - F.ceil(size * (2 * similarity / (1 + similarity)) - 1e-9) + 1 - alone
+    return (
+        ordered.withColumn("homes", meets_larger)
+        .withColumn("first", F.slice("common", F.lit(1), F.greatest(meets_smaller, F.lit(0)).cast("int")))
+        .select("hash", "size", "homes", F.posexplode("first"))
+        .select(F.col("col.shingle").alias("shingle"), "hash", "size", (F.col("pos") < F.col("homes")).alias("home"))
+    )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     schema = T.StructType.fromDDL("a long, b long")
 
@@ -166,10 +236,10 @@ def repeated_passages(
     from 0), ``n_words``, ``component_id`` and ``kept``. Paragraphs are the same
     when they are identical or their five-word shingles have a Jaccard
     similarity of at least ``similarity``; paragraphs connected in this way
-    form a component, which stays in the document with the smallest id. Adjacent paragraphs of a text with the same verdict are one
-    passage. NULL and empty texts have none; repeats within one document only,
-    repeated rows included, do not count, nor do runs of one repeated word,
-    which offer no place to cut.
+    form a component, which stays in the document with the smallest id. Adjacent
+    paragraphs of a text with the same verdict are one passage. NULL and empty
+    texts have none; repeats within one document only, repeated rows included,
+    do not count, nor do runs of one repeated word, which offer no place to cut.
     """
     table = stored(_paragraph_table(id_and_text(docs, id_col, text_col)), "paragraphs")
     links = saved(_similar_paragraphs(table, similarity))

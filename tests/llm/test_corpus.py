@@ -336,6 +336,31 @@ def test_edited_long_paragraphs_are_similar():
     assert not passages._are_similar(left, np.arange(50, 150, dtype="<u4").tobytes(), 0.8)
 
 
+def test_crowded_paragraphs_are_connected_as_by_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    sets = []
+    for group in range(4):
+        shared = draw.integers(0, 1 << 32, 6 + 6 * group)
+        for _ in range(60):
+            own = draw.integers(0, 1 << 32, draw.integers(0, 7))
+            sets.append(set(np.r_[shared[draw.random(len(shared)) < 0.97], own].tolist()))
+    rows = [(n, np.array(sorted(found), dtype="<u4").tobytes()) for n, found in enumerate(sets)]
+    links = passages._links_by_rare_shingles(spark.createDataFrame(rows, "hash long, shingles binary"), 0.8)
+    found = {(row["a"], row["b"]) for row in links.collect()}
+    pairs = ((a, b) for a in range(len(sets)) for b in range(a))
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert {(max(pair), min(pair)) for pair in found} <= set(similar)
+
+    def roots(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    assert roots(found) == roots(similar)
+    assert len(found) < len(similar)
+
+
 def test_operators_return_empty_tables_for_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     path = os.environ["TOKENIZER_DIR"]
