@@ -39,23 +39,17 @@ def route_catalog(
     away from zero), tolls are charged per full 100 km and codes run R001,
     R002, ... in (origin, destination, variant) order.
 
-    The city list is a small catalogue, not data that grows with the fleet:
-    it is folded into one sorted array and the pairs are generated from it.
+    The sorted city list is one array; each origin pairs itself with it, and
+    the origins are dealt over all tasks.
     """
-    names = cities.select(F.sort_array(F.collect_set("city")).alias("cities"))
-    pairs = names.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "cities",
-                    lambda a: F.transform(
-                        F.filter("cities", lambda b: b != a),
-                        lambda b: F.struct(a.alias("origin_city"), b.alias("destination_city")),
-                    ),
-                )
-            )
-        ).alias("pair")
-    ).select("pair.*")
+    spark = cities.sparkSession
+    names = cities.select(F.sort_array(F.collect_set("city"))).scalar()
+    origins = cities.select(F.col("city").alias("origin_city")).filter(F.col("origin_city").isNotNull()).distinct()
+    spread = origins.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "origin_city")
+    others = spread.withColumn("cities", names).withColumn(
+        "cities", F.filter("cities", lambda city: city != F.col("origin_city"))
+    )
+    pairs = others.select("origin_city", F.explode("cities").alias("destination_city"))
     variants = pairs.select(
         "*",
         F.explode(

@@ -52,18 +52,49 @@ def orphan_key_count(child: DataFrame, parent: DataFrame, key: str, parent_key:
     )
 
 
+def _entry(check: str, key: Column, rows: Column, known: bool = False) -> Column:
+    """What one table row adds to a check: rows that refer to a key, or a key that is known to exist."""
+    return F.struct(
+        F.lit(check).alias("check_name"),
+        key.cast("long").alias("key"),
+        rows.cast("long").alias("rows"),
+        F.lit(known).alias("known"),
+    )
+
+
+def _link_entries(table: str) -> list[Column]:
+    """Entries of a table as child and as parent of the declared foreign keys."""
+    entries = []
+    for name, child, column, parent, parent_column in schemas.FOREIGN_KEYS:
+        if child == table:
+            entries.append(_entry(name, F.col(column), F.lit(1)))
+        if parent == table:
+            entries.append(_entry(name, F.col(parent_column), F.lit(0), known=True))
+    return entries
+
+
+def _violations(tables: Mapping[str, DataFrame], entries: Mapping[str, list[Column]]) -> DataFrame:
+    """``check_name`` and ``violations``: rows without a key or with a key that no parent has.
+
+    Each table is scanned once for all its entries. One aggregation by check
+    and key takes the place of a join per link; it is partial before the
+    shuffle, so frequent and NULL keys do not gather in one task.
+    """
+    stacked = [tables[table].select(F.explode(F.array(*found)).alias("e")).select("e.*") for table, found in entries.items()]
+    by_key = _union_all(stacked).groupBy("check_name", "key").agg(F.sum("rows").alias("rows"), F.bool_or("known").alias("known"))
+    broken = F.when(F.col("key").isNull() | ~F.col("known"), F.col("rows")).otherwise(0)
+    return by_key.groupBy("check_name").agg(F.sum(broken).alias("violations"))
+
+
 def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan child rows for the five foreign-key links of the operational tables."""
-    frames = [
-        orphan_row_count(tables[child], tables[parent], column, parent_column).select(
-            F.lit(name).alias("check_name"),
-            F.lit(child).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            "orphan_rows",
-        )
-        for name, child, column, parent, parent_column in schemas.FOREIGN_KEYS
-    ]
-    return _union_all(frames)
+    found = _violations(tables, {table: _link_entries(table) for table in schemas.OPERATIONAL_TABLES if _link_entries(table)})
+    links = tables["trips"].sparkSession.createDataFrame(
+        [link[:3] for link in schemas.FOREIGN_KEYS], "check_name string, child_table string, child_column string"
+    )
+    return links.join(found, "check_name", "left").select(
+        "check_name", "child_table", "child_column", F.coalesce("violations", F.lit(0)).cast("long").alias("orphan_rows")
+    )
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,21 +186,22 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Eight checks with their counts; ``all_passed`` only when every count is zero."""
-    checks = [
-        orphan_rows(tables).select("check_name", F.col("orphan_rows").alias("violations")),
-        trips_arriving_before_departure(tables["trips"]).select(
-            F.lit("arrival_before_departure").alias("check_name"),
-            F.col("trips_arriving_before_departure").alias("violations"),
-        ),
-        trips_over_capacity(tables["trips"], tables["vehicles"]).select(
-            F.lit("over_capacity").alias("check_name"), F.col("trips_over_capacity").alias("violations")
-        ),
-        missing_tracking_numbers(tables["deliveries"]).select(
-            F.lit("missing_tracking_number").alias("check_name"),
-            F.col("missing_tracking_numbers").alias("violations"),
-        ),
-    ]
-    report = _union_all(checks).withColumn("passed", F.col("violations") == 0)
+    entries = {table: _link_entries(table) for table in schemas.OPERATIONAL_TABLES if _link_entries(table)}
+    no_key, tracking = F.lit(None), F.col("tracking_number")
+    too_early = F.col("arrival_datetime") < F.col("departure_datetime")
+    entries["trips"].append(_entry("arrival_before_departure", no_key, too_early))
+    entries["deliveries"].append(_entry("missing_tracking_number", no_key, tracking.isNull() | (tracking == "")))
+    over_capacity = trips_over_capacity(tables["trips"], tables["vehicles"]).select(
+        F.lit("over_capacity").alias("check_name"), F.col("trips_over_capacity").alias("violations")
+    )
+    found = _violations(tables, entries).unionByName(over_capacity)
+    names = [link[0] for link in schemas.FOREIGN_KEYS]
+    names += ["arrival_before_departure", "over_capacity", "missing_tracking_number"]
+    checks = tables["trips"].sparkSession.createDataFrame([(name,) for name in names], "check_name string")
+    report = checks.join(found, "check_name", "left").select(
+        "check_name", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
+    )
+    report = report.withColumn("passed", F.col("violations") == 0)
     return report.withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy()))
 
 

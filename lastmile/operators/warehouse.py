@@ -122,17 +122,21 @@ def dim_vehicle(vehicles: DataFrame, as_of: DateLike = None, existing: DataFrame
     )
 
 
-def dim_driver(drivers: DataFrame, as_of: DateLike = None, existing: DataFrame | None = None) -> DataFrame:
-    """Driver snapshot with full name and completed months of experience at ``as_of``."""
-    rows = drivers.select(
+def driver_attributes(drivers: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """Drivers with full name, completed months of experience at ``as_of`` and performance category."""
+    return drivers.select(
         "*",
         full_name().alias("full_name"),
         F.timestamp_diff("MONTH", F.col("hire_date").cast("timestamp_ntz"), _date(as_of).cast("timestamp_ntz"))
         .cast("int")
         .alias("experience_months"),
         F.lit("Regular").alias("performance_category"),
-        *_validity(as_of),
     )
+
+
+def dim_driver(drivers: DataFrame, as_of: DateLike = None, existing: DataFrame | None = None) -> DataFrame:
+    """Driver snapshot valid from ``as_of``."""
+    rows = driver_attributes(drivers, as_of).select("*", *_validity(as_of))
     return assign_surrogate_keys(rows, "driver_key", ["driver_id"], _max_key(existing, "driver_key")).select(
         *DRIVER_COLUMNS
     )
@@ -208,12 +212,15 @@ def resolve_dimension_keys(
 
     Vehicle and driver keys come from the current version. A customer name
     resolves to its highest key, so a name held in several cities never fans
-    a fact out. Each lookup side has unique keys.
+    a fact out. Each lookup side has unique keys. Customers are reduced to the
+    names in ``df`` first, so that adaptive execution can broadcast them once
+    measured and a customer with many deliveries is not shuffled to one task.
     """
+    named = dim_customer.join(df.select("customer_name").distinct(), "customer_name", "left_semi")
     vehicles = dim_vehicle.filter("is_current").groupBy("vehicle_id").agg(F.max("vehicle_key").alias("vehicle_key"))
     drivers = dim_driver.filter("is_current").groupBy("driver_id").agg(F.max("driver_key").alias("driver_key"))
     routes = dim_route.groupBy("route_id").agg(F.max("route_key").alias("route_key"))
-    customers = dim_customer.groupBy("customer_name").agg(F.max("customer_key").alias("customer_key"))
+    customers = named.groupBy("customer_name").agg(F.max("customer_key").alias("customer_key"))
     return (
         df.join(vehicles, "vehicle_id", "left")
         .join(drivers, "driver_id", "left")
@@ -355,7 +362,8 @@ def apply_dimension_changes(
     equal to NULLs) changes. Type 2 closes it at ``as_of`` and opens a new
     version with a new key; type 1 overwrites the attributes in place, keeping
     keys and validity. Rows missing from the snapshot stay as they are; ids that
-    only the snapshot has open a first version with a new key. The result is the whole new dimension, to be written as a new snapshot.
+    only the snapshot has open a first version with a new key. The result is the
+    whole new dimension, to be written as a new snapshot.
     """
     changed_flag = "__changed"
     snap = snapshot.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import event_ts, utc_date
 from lastmile.operators import events
-from lastmile.session import work_folder
+from lastmile.session import checkpoint_root, work_folder
 from lastmile.sources.archive import archive_by_date
 from lastmile.sources.tables import read_stream, read_table
 from lastmile.streaming import requests as request_streams
@@ -162,9 +162,13 @@ def summarize_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def event_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status code and JSON body for every distinct request of the three endpoints."""
+    """Status code and JSON body for every distinct request of the three endpoints.
+
+    The requests are parsed once and kept in the checkpoint folder for the three branches.
+    """
+    checkpoint_root(spark)
     raw = read_table(spark, data_dir, "fleet_requests").dropDuplicates(["event_id"])
-    validated = events.validate_requests(events.parse_requests(raw))
+    validated = events.validate_requests(events.parse_requests(raw)).checkpoint()
     status = status_streams.current_status(read_table(spark, data_dir, "delivery_updates"))
     verified = events.verify_deliveries(validated.filter(F.col("endpoint") == "verify"), status)
     etas = events.estimate_eta(validated.filter(F.col("endpoint") == "eta"))

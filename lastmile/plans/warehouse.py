@@ -26,6 +26,17 @@ from lastmile.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ("deliveries", "trips", "routes", "vehicles", "drivers")
 DIMENSIONS = ("dim_date", "dim_time", "dim_vehicle", "dim_driver", "dim_route", "dim_customer")
+# Dimensions kept in versions: surrogate key, natural key and the attributes whose change opens a version.
+VERSIONED = {
+    "dim_vehicle": (
+        "vehicle_key", "vehicle_id",
+        ["status", "vehicle_type", "license_plate", "capacity_kg", "fuel_type", "acquisition_date"],
+    ),
+    "dim_driver": (
+        "driver_key", "driver_id",
+        ["status", "employee_code", "full_name", "license_number", "license_expiry", "phone", "hire_date"],
+    ),
+}
 TOTALS_COLUMNS = [
     "date_key", "total_deliveries", "total_distance_km", "total_fuel_liters", "on_time_deliveries",
     "total_delayed", "avg_delay_minutes", "total_revenue", "total_cost", "created_at",
@@ -88,6 +99,15 @@ def extend_calendar(spark: SparkSession, store: Warehouse, batch: DataFrame) ->
         store.append("dim_date", wh.dim_date(spark, str(stored + dt.timedelta(days=1)), str(last)))
 
 
+def apply_snapshot(store: Warehouse, name: str, snapshot: DataFrame, as_of, scd_type: int = 2) -> DataFrame:
+    """Bring a stored vehicle or driver dimension up to date with its source table; later loads use the result."""
+    key, natural_key, tracked = VERSIONED[name]
+    source = wh.driver_attributes(snapshot, as_of) if name == "dim_driver" else snapshot
+    applied = wh.apply_dimension_changes(store.read(name), source, key, natural_key, tracked, as_of, scd_type)
+    store.write_snapshot(name, applied, str(as_of).replace("-", ""))
+    return store.read(name)
+
+
 def daily_load(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -259,12 +279,10 @@ def route_profitability_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 def dimension_change_apply(
     spark: SparkSession, old_dim: DataFrame, snapshot: DataFrame, as_of, scd_type: int = 2
 ) -> DataFrame:
-    """Apply a vehicle snapshot to the vehicle dimension and write the result as a new snapshot."""
+    """Store a vehicle dimension in a fresh warehouse and apply a vehicle snapshot to it."""
     store = Warehouse(spark, work_folder(spark, "dim_vehicle_changes"))
-    tracked = ["status", "vehicle_type", "license_plate", "capacity_kg", "fuel_type", "acquisition_date"]
-    applied = wh.apply_dimension_changes(old_dim, snapshot, "vehicle_key", "vehicle_id", tracked, as_of, scd_type)
-    path = store.write_snapshot("dim_vehicle", applied, str(as_of).replace("-", ""))
-    return spark.read.parquet(path)
+    store.write_if_empty("dim_vehicle", old_dim)
+    return apply_snapshot(store, "dim_vehicle", snapshot, as_of, scd_type)
 
 
 def customer_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 Tables are folders under the root. Dimensions that load once are written only
 while empty; the customer dimension and the fact table only ever append; a
-changed dimension is written as a new snapshot folder and never over the one
-being read. The fact table is partitioned by ``etl_batch_id``; the daily
+changed dimension is written as a new snapshot folder, never over the one being
+read, and takes its place for later reads and appends once it is complete. The fact table is partitioned by ``etl_batch_id``; the daily
 totals by ``date_key``, so a refresh overwrites just the dates it touched.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ PARTITION_TYPES = {
     "daily_delivery_totals": {"date_key": "int"},
 }
 
+# The log of complete snapshots: which folder holds a table since when.
+SNAPSHOT_LOG = "snapshot_log"
+
 
 def load_if_empty(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` only when nothing with rows is stored there yet."""
@@ -33,18 +39,28 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that holds the table now: its newest snapshot, or its first folder."""
+        log = self._read_folder(f"{self.root}/{SNAPSHOT_LOG}")
+        newest = None
+        if log is not None:
+            newest = log.filter(F.col("name") == name).agg(F.max_by("folder", "written_at")).first()[0]
+        return f"{self.root}/{newest or name}"
 
     def read(self, name: str) -> DataFrame | None:
         """The table, or None while it has never been written."""
+        table = self._read_folder(self.path(name))
+        if table is None:
+            return None
+        casts = PARTITION_TYPES.get(name, {})
+        return table.withColumns({c: F.col(c).cast(t) for c, t in casts.items() if c in table.columns})
+
+    def _read_folder(self, path: str) -> DataFrame | None:
         try:
-            table = self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        casts = PARTITION_TYPES.get(name, {})
-        return table.withColumns({c: F.col(c).cast(t) for c, t in casts.items() if c in table.columns})
 
     def is_empty(self, name: str) -> bool:
         table = self.read(name)
@@ -73,7 +89,10 @@ class Warehouse:
         )
 
     def write_snapshot(self, name: str, df: DataFrame, version: str) -> str:
-        """Write a new version of a table beside the one being read; returns its path."""
-        target = f"{self.path(name)}__v{version}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        """Write a new version of a table beside the one being read, then make it current; returns its path."""
+        folder = f"{name}__v{version}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        entry = [(name, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        log = self.spark.createDataFrame(entry, "name string, folder string, written_at timestamp_ntz")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/{SNAPSHOT_LOG}")
+        return f"{self.root}/{folder}"

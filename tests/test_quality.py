@@ -89,3 +89,13 @@ def test_dataset_summary_written_as_json(spark, scratch):
     assert row.validations_passed == verdict
     assert row.generated_at == dt.datetime(2026, 7, 1)
     assert spark.read.text(out).count() == 1
+
+
+def test_quality_report_scans_each_table_few_times(spark):
+    tables = {name: spark.createDataFrame([], schemas.TABLES[name]) for name in schemas.OPERATIONAL_TABLES}
+    for name in ("trips", "deliveries"):
+        tables[name].createOrReplaceTempView(f"scanned_{name}")
+        tables[name] = spark.table(f"scanned_{name}")
+    plan = ops.quality_report(tables)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("SubqueryAlias scanned_deliveries") == 1
+    assert plan.count("SubqueryAlias scanned_trips") == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,22 @@ def test_dimension_changes_add_unseen_vehicles(spark, scd_type):
     assert sorted((row["vehicle_id"], row["vehicle_key"], row["is_current"]) for row in applied.collect()) == [
         (1, 1, True), (2, 2, True)
     ]
+
+
+def test_later_loads_use_the_changed_driver_dimension(spark, scratch):
+    def drivers(*rows):
+        return spark.createDataFrame(
+            [(n, f"E{n}", "Ana", "Sol", f"L{n}", None, None, dt.date(2020, 1, 1), status) for n, status in rows], schemas.DRIVERS
+        )
+
+    store = Warehouse(spark, f"{scratch}/versions")
+    store.write_if_empty("dim_driver", wh.dim_driver(drivers((1, "active"), (2, "active")), "2026-01-01"))
+    changed = warehouse.apply_snapshot(store, "dim_driver", drivers((1, "active"), (2, "inactive"), (3, "active")), "2026-05-01")
+    rows = {(r.driver_id, r.status, r.is_current): r for r in changed.collect()}
+    assert set(rows) == {(1, "active", True), (2, "active", False), (2, "inactive", True), (3, "active", True)}
+    assert len({r.driver_key for r in rows.values()}) == 4
+    assert rows[3, "active", True].full_name == "Ana Sol"
+    again = partial(wh.dim_driver, as_of="2026-06-01")
+    warehouse.add_new_members(store, "dim_driver", drivers((2, "inactive"), (4, "active")), "driver_id", again)
+    stored = store.read("dim_driver").collect()
+    assert len(stored) == 5 and len({r.driver_key for r in stored}) == 5
