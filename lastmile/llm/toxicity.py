@@ -30,10 +30,10 @@ LEXICONS = {
     "contempt": ("scum", "trash", "garbage", "vermin", "worthless", "pathetic", "disgusting", "filthy"),
     "hostility": ("hate you", "shut up", "kill yourself", "go die", "get lost"),
 }
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(4, 15)  # long enough for compounds whose first parts clean texts use too
 MAX_TERMS = 256
 MAX_VOTERS = 48
-MIN_EVIDENCE = 30.0  # log-likelihood ratio from which a stem is no accident among all stems
+MIN_EVIDENCE = 15.0  # log-likelihood ratio from which a stem is no accident among all stems
 MIN_TOXIC_TEXTS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -77,7 +77,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def mine_terms(sample: DataFrame) -> list[str]:
-    """Word stems that occur far more often in toxic texts of the sample, the strongest first."""
+    """Word stems that occur far more often in toxic texts of the sample, the strongest first.
+
+    Of stems that begin alike, the one that separates the classes best stays.
+    """
     schema = T.StructType.fromDDL("term string, toxic long, clean long")
 
     def start():
@@ -113,7 +116,7 @@ def mine_terms(sample: DataFrame) -> list[str]:
         .withColumn("gain", gain)
         .where(F.col("gain") >= MIN_EVIDENCE)
         .orderBy(F.desc("gain"), F.length("term"), "term")
-        .limit(4 * MAX_TERMS)
+        .limit(4 * len(STEM_LENGTHS) * MAX_TERMS)
         .collect()
     )
     terms: list[str] = []

@@ -261,6 +261,18 @@ def test_toxicity_learns_stems_and_ignores_clean_texts(spark):
     assert found[900]["score"] == found[901]["score"] < 0.5
 
 
+def test_toxicity_tells_long_words_with_a_common_beginning_apart(spark):
+    rows = []
+    for number in range(600):  # a made-up insult, and a harmless word that begins like it
+        word = "krontalivur" if number % 6 == 0 else "krontaliben" if number % 6 == 1 else ""
+        rows.append((number, f"{prose(number, 40)} {word and word + VOCABULARY[number % 7]} {prose(number + 900, 40)}", "en"))
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = [(number, int(number % 6 == 0)) for number in range(400)]
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = by_id(toxicity.score_toxicity(docs, model))
+    assert all(found[number]["predicted"] == (number % 6 == 0) for number in range(400, 600))
+
+
 def test_toxicity_without_labels_uses_the_lexicons(spark):
     docs = frame(spark, ["you idiot, worthless scum", "a fine day", None])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
