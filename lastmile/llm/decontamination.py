@@ -55,7 +55,11 @@ class Items:
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str | None) -> Iterator[Items]:
-    """The benchmark in blocks of bounded size; an item's answer is its last sentence unless a column gives it."""
+    """The benchmark in blocks of bounded size.
+
+    Unless a column gives it, an item's answer is its last sentence, or the last
+    quarter of its words if it has no other sentence.
+    """
     answer = F.col(answer_col) if answer_col else F.lit(None)
     rows = benchmark.select(
         F.col(item_col).alias("id"), F.col(text_col).alias("text"), answer.cast("string").alias("answer")
@@ -66,8 +70,10 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str
         for row in block:
             words = words_of((row["text"] or "").lower())
             if words:
-                last = row["answer"] or _SENTENCE_END.split(row["text"].strip())[-1]
-                for text, into in ((words, items.words), (words_of(last.lower()), items.answers)):
+                *before, last = _SENTENCE_END.split(row["text"].strip())
+                closing = words_of(last.lower()) if before else words[len(words) * 3 // 4 :]
+                answer_words = words_of(row["answer"].lower()) if row["answer"] else closing
+                for text, into in ((words, items.words), (answer_words, items.answers)):
                     into.append(np.array([vocabulary.setdefault(word, len(vocabulary)) for word in text], dtype=np.int32))
                 items.ids.append(row["id"])
         if items.ids:

@@ -306,6 +306,15 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert decontamination.benchmark_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_paraphrased_items_of_one_sentence_are_found(spark):
+    item = prose(4000, 40)
+    told = " ".join("other" if at < 30 and at % 3 == 0 else word for at, word in enumerate(item.split()))
+    texts = [f"{prose(1, 90)} {told} {prose(2, 90)}", prose(3, 200)]
+    benchmark = spark.createDataFrame([(7, item + ".")], "item_id long, text string")
+    found = decontamination.benchmark_leaks(frame(spark, texts), benchmark)
+    assert [(row["id"], row["item_id"]) for row in found.collect()] == [(0, 7)]
+
+
 def test_common_subsequence_by_brute_force():
     rng = random.Random(6)
     for _ in range(200):
