@@ -3,9 +3,10 @@
 Passages of all documents and the benchmark items become TF-IDF vectors over the
 benchmark's words; no other word can bring a passage closer to an item. A
 randomised singular value decomposition of all passages, summed up over the
-cluster, gives the latent space. Windows of a document that hold enough of an
-item's rarest words are compared with it there. The longest common subsequence of words and a check of the item's answer then
-tell copies and paraphrases from chance.
+cluster, gives the latent space. Windows of all documents are compared with the
+items there, save those that lack too many of an item's words to match it in any
+order. The longest common subsequence of words and a check of the item's answer
+then tell copies and paraphrases from chance.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from lastmile.llm.frames import id_and_text, map_batches, saved, schema_with_id,
 PASSAGE_WORDS = 32
 RANK = 32
 ITEMS_PER_BLOCK = 2_000
+WORDS_AT_ONCE = 1 << 17  # bounds the arrays of a search
+MARKS = 512  # bits that stand for the words of a window
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 
@@ -34,8 +37,7 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 class Thresholds:
     """What makes a passage a leak: shares of an item's words found in order."""
 
-    cosine: float = 0.3  # in the latent space, for a passage to be compared
-    weight: float = 0.4  # of the TF-IDF weight of the item's rarest words, for a passage to be compared
+    cosine: float = 0.0  # in the latent space, for a passage to be compared
     paraphrase: float = 0.6  # of the item, if the answer is found too
     answer: float = 0.8  # of the item's answer
     copy: float = 0.8  # of the item, whatever the answer
@@ -51,7 +53,6 @@ class Items:
     vocabulary: dict[bytes, int]
     space: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # word number to weighted latent vector
     vectors: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str | None) -> Iterator[Items]:
@@ -197,46 +198,65 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Telling:
-    """For each word, the items that it tells apart: ``items[starts[word]:starts[word + 1]]``, with weights."""
-
-    starts: np.ndarray
-    items: np.ndarray
-    weights: np.ndarray
-
-    def windows(self, codes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
-        """Document, item and first word of windows with at least that share of the item's telling weight.
-
-        Windows are twice as long as the item and begin at each multiple of its length.
-        """
-        place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        docs = np.repeat(np.arange(len(lengths)), lengths)
-        at = np.flatnonzero(codes >= 0)
-        hits = np.diff(self.starts)[codes[at]]
-        at, hits = at[hits > 0], hits[hits > 0]
-        within = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-        entry = np.repeat(self.starts[codes[at]], hits) + within
-        at, item = np.repeat(at, hits), self.items[entry]
-        window = place[at] // sizes[item]
-        pair = docs[at] * len(sizes) + item
-        keys = np.r_[(pair << 32) | (window + 1), (pair << 32) | window]  # the window that begins here and the one before
-        found, which = np.unique(keys, return_inverse=True)
-        enough = found[np.bincount(which, weights=np.r_[self.weights[entry], self.weights[entry]]) >= least]
-        pair, window = enough >> 32, np.maximum((enough & 0xFFFFFFFF) - 1, 0)
-        return np.column_stack([pair // len(sizes), pair % len(sizes), window * sizes[pair % len(sizes)]])
-
-
-def telling_words(items: list[np.ndarray], weights: np.ndarray, share: float = 0.7) -> Telling:
-    """Each item's rarest words, as many as make up that share of its TF-IDF weight."""
-    entries = []
-    for number, words in enumerate(items):
-        words = np.unique(words)
-        words = words[np.argsort(-weights[words], kind="stable")]
-        total = np.cumsum(weights[words])
-        chosen = words[: int(np.searchsorted(total, share * total[-1])) + 1]
-        entries += [(word, number, weights[word] / weights[chosen].sum()) for word in chosen.tolist()]
-    words, numbers, parts = map(np.array, zip(*sorted(entries), strict=True))
-    return Telling(np.searchsorted(words, np.arange(len(weights) + 1)), numbers, parts)
+class Sized:
+    """Items of about the same length: their numbers, the least words to find of each and its words by mark."""
+
+    length: int
+    numbers: np.ndarray
+    least: np.ndarray
+    marks: np.ndarray
+
+
+def by_size(items: Items, share: float) -> list[Sized]:
+    """The items grouped by length, each group up to 1.4 times as long as the one before."""
+    sizes = np.array(list(map(len, items.words)))
+    lengths = np.ceil(2 ** (np.ceil(2 * np.log2(np.maximum(sizes, 8))) / 2)).astype(np.int64)
+    groups = []
+    for length in np.unique(lengths).tolist():
+        numbers = np.flatnonzero(lengths == length)
+        marks = np.stack([np.bincount(items.words[number] % MARKS, minlength=MARKS) for number in numbers])
+        least = share * sizes[numbers] - 1e-3
+        groups.append(Sized(length, numbers, least, marks.astype(np.float32)))
+    return groups
+
+
+def possible_windows(codes: np.ndarray, lengths: np.ndarray, group: Sized) -> tuple[np.ndarray, ...]:
+    """Text, first word and item of all windows that may hold enough of an item's words.
+
+    Windows are three times as long as the items and begin at each multiple of
+    their length. Words that share a mark may let a window in, but keep none out.
+    """
+    blocks = -(-lengths // group.length)
+    texts = np.repeat(np.arange(len(lengths)), blocks)
+    within = np.arange(len(texts)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    starts = (np.cumsum(lengths) - lengths)[texts] + within * group.length
+    block = np.repeat(np.arange(len(texts)), np.diff(np.r_[starts, len(codes)]))
+    known = codes >= 0
+    marks = np.zeros((len(texts), MARKS), dtype=bool)
+    marks[block[known], codes[known] % MARKS] = True
+    held = marks.copy()
+    for step in (1, 2):
+        inside = np.flatnonzero(within + step < blocks[texts])
+        held[inside] |= marks[inside + step]
+    whole = np.flatnonzero((within == 0) | (within + 2 < blocks[texts]))
+    window, item = np.nonzero(held[whole].astype(np.float32) @ group.marks.T >= group.least)
+    return texts[whole[window]], within[whole[window]] * group.length, group.numbers[item]
+
+
+def _parts(texts: list[np.ndarray], overlap: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Text number, first word and words of pieces, together about ``WORDS_AT_ONCE`` words; long texts overlap."""
+    part, total = [], 0
+    for number, text in enumerate(texts):
+        for at in range(0, max(len(text) - overlap, 1), WORDS_AT_ONCE):
+            piece = text[at : at + WORDS_AT_ONCE + overlap]
+            if len(piece):
+                part.append((number, at, piece))
+                total += len(piece)
+            if total >= WORDS_AT_ONCE:
+                yield part
+                part, total = [], 0
+    if part:
+        yield part
 
 
 def _search(coded: DataFrame, items: Items, kind: np.dtype, limits: Thresholds) -> DataFrame:
@@ -246,35 +266,35 @@ def _search(coded: DataFrame, items: Items, kind: np.dtype, limits: Thresholds)
 
     def start():
         items = shared.value
-        sizes = np.array(list(map(len, items.words)))
         masks = [(_masks(words), _masks(answer)) for words, answer in zip(items.words, items.answers, strict=True)]
-        telling = telling_words(items.words, items.weights)
+        groups = by_size(items, min(limits.paraphrase, limits.copy))
 
-        def leaks(codes: np.ndarray, lengths: np.ndarray) -> dict[tuple[int, int], tuple[float, float, int]]:
+        def leaks(texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, float, int]]:
             best: dict[tuple[int, int], tuple[float, float, int]] = {}
-            starts = np.cumsum(lengths) - lengths
-            for doc, item, first in telling.windows(codes, lengths, sizes, limits.weight).tolist():
-                size = int(sizes[item])
-                text = codes[starts[doc] : starts[doc] + lengths[doc]]
-                region = text[max(first - size // 2, 0) : first + 2 * size + size // 2]
-                cosine = float(_unit(items.space[region].sum(axis=0)) @ items.vectors[item])
-                if cosine < limits.cosine:
-                    continue
-                words = region.tolist()
-                overlap = common_subsequence(masks[item][0], size, words) / size
-                if overlap < limits.paraphrase or overlap <= best.get((doc, item), (0, 0, 0))[1]:
-                    continue
-                length = len(items.answers[item])
-                found = common_subsequence(masks[item][1], length, words) / length if length else 0.0
-                if overlap >= limits.copy or found >= limits.answer:
-                    best[doc, item] = (cosine, overlap, first)
+            for part in _parts(texts, 3 * groups[-1].length):
+                codes = np.concatenate([piece for _, _, piece in part])
+                lengths = np.array([len(piece) for _, _, piece in part])
+                for group in groups:
+                    possible = possible_windows(codes, lengths, group)
+                    for piece, first, item in zip(*(column.tolist() for column in possible), strict=True):
+                        doc, at, text = part[piece]
+                        window = text[first : first + 3 * group.length]
+                        cosine = float(_unit(items.space[window].sum(axis=0)) @ items.vectors[item])
+                        if cosine < limits.cosine:
+                            continue
+                        size, words = len(items.words[item]), window.tolist()
+                        overlap = common_subsequence(masks[item][0], size, words) / size
+                        if overlap < limits.paraphrase or overlap <= best.get((doc, item), (0, 0, 0))[1]:
+                            continue
+                        length = len(items.answers[item])
+                        found = common_subsequence(masks[item][1], length, words) / length if length else 0.0
+                        if overlap >= limits.copy or found >= limits.answer:
+                            best[doc, item] = (cosine, overlap, at + first)
             return best
 
         def step(batch: pa.RecordBatch) -> dict[str, object]:
-            data = batch.column("codes").to_pylist()
-            lengths = np.fromiter(map(len, data), np.int64, len(data)) // kind.itemsize
-            codes = np.frombuffer(b"".join(data), dtype=kind)
-            found = [(doc, item, *leak) for (doc, item), leak in leaks(codes, lengths).items()]
+            texts = [np.frombuffer(data, dtype=kind) for data in batch.column("codes").to_pylist()]
+            found = [(doc, item, *leak) for (doc, item), leak in leaks(texts).items()]
             rows, numbers, similarity, overlap, first = zip(*found, strict=True) if found else ([],) * 5
             return {
                 "id": batch.column("id").take(pa.array(rows, type=pa.int64())),
@@ -316,7 +336,6 @@ def benchmark_leaks(
         weights = _inverse_frequencies(coded, code_kind, len(items.vocabulary))
         space = latent_space(coded, code_kind, weights) * weights[:, None]
         items.space = np.vstack([space, np.zeros((1, space.shape[1]))]).astype(np.float32)  # -1: no word
-        items.weights = weights
         items.vectors = _unit(np.stack([items.space[words].sum(axis=0) for words in items.words]))
         names = docs.sparkSession.createDataFrame(
             list(enumerate(items.ids)), T.StructType([T.StructField("item_number", T.IntegerType()), T.StructField("item_id", kind)])

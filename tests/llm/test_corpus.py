@@ -306,6 +306,20 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert decontamination.benchmark_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_reworded_rare_words_are_found(spark):
+    # Made-up items of common words and some that no other text holds; the paraphrase replaces the latter.
+    items, texts = [], [prose(n, 300) for n in range(60)]
+    for item in range(12):
+        words = prose(3000 + item, 40).split()
+        rare = range(item % 3, 28, 3)
+        items.append(" ".join(f"zq{item}x{at}" if at in rare else word for at, word in enumerate(words[:30])) + ". " + " ".join(words[30:]))
+        told = " ".join("other" if at in rare else word for at, word in enumerate(words))
+        texts[item] = f"{prose(item, 100 + item)} {told} {prose(item + 50, 90)}"
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(frame(spark, texts), benchmark)
+    assert {(row["id"], row["item_id"]) for row in found.collect()} == {(item, item) for item in range(12)}
+
+
 def test_paraphrased_items_of_one_sentence_are_found(spark):
     item = prose(4000, 40)
     told = " ".join("other" if at < 30 and at % 3 == 0 else word for at, word in enumerate(item.split()))
