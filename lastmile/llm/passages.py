@@ -33,7 +33,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def bands_for(similarity: float, recall: float = 0.94, rows: int = 3) -> int:
+def bands_for(similarity: float, recall: float = 0.99, rows: int = 3) -> int:
     """How many bands of ``rows`` minima find a pair of that similarity with the given probability."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 

@@ -365,6 +365,17 @@ def test_passages_repeated_inside_other_text(spark):
         assert 195 <= row["first_word"] and row["first_word"] + row["n_words"] <= 285 and row["n_words"] >= 40
 
 
+def test_similar_paragraphs_share_a_key(spark):
+    draw = np.random.default_rng(11)
+    rows = []
+    for pair in range(3_000):  # similarity 0.8: 40 of 50 shingles are shared
+        values = draw.integers(0, 1 << 32, 50).astype("<u4")
+        rows += [(2 * pair, values[:45].tobytes()), (2 * pair + 1, values[5:].tobytes())]
+    keys = passages._band_keys(spark.createDataFrame(rows, "hash long, shingles binary"), 0.8)
+    met = keys.groupBy("key", F.expr("hash div 2").alias("pair")).count().where("count > 1")
+    assert met.select("pair").distinct().count() >= 0.985 * 3_000
+
+
 def test_edited_long_paragraphs_are_similar():
     left = np.arange(100, dtype="<u4").tobytes()
     assert passages._are_similar(left, np.arange(5, 100, dtype="<u4").tobytes(), 0.8)
