@@ -70,7 +70,9 @@ def paragraphs(word_lists: list[list[bytes]]) -> tuple[np.ndarray, ...]:
 
 
 def _paragraph_table(docs: DataFrame) -> DataFrame:
-    schema = schema_with_id(docs, "first_word int, n_words int, hash long, shingles binary")
+    """The paragraphs of all documents; ``row`` tells documents without an id apart and is NULL for others."""
+    docs = docs.withColumn("row", F.when(F.col("id").isNull(), F.monotonically_increasing_id()))
+    schema = schema_with_id(docs, "row long, first_word int, n_words int, hash long, shingles binary")
 
     def start():
         def step(batch: pa.RecordBatch) -> dict[str, object]:
@@ -78,6 +80,7 @@ def _paragraph_table(docs: DataFrame) -> DataFrame:
             data, cuts = shingles.tobytes(), (4 * bounds).tolist()
             return {
                 "id": batch.column("id").take(pa.array(texts)),
+                "row": batch.column("row").take(pa.array(texts)),
                 "first_word": first.astype(np.int32),
                 "n_words": lengths.astype(np.int32),
                 "hash": hashes,
@@ -236,7 +239,8 @@ def repeated_passages(
     from 0), ``n_words``, ``component_id`` and ``kept``. Paragraphs are the same
     when they are identical or their five-word shingles have a Jaccard
     similarity of at least ``similarity``; paragraphs connected in this way
-    form a component, which stays in the document with the smallest id. Adjacent
+    form a component, which stays in the document with the smallest id. Each row
+    without an id is a document of its own, after all those with one. Adjacent
     paragraphs of a text with the same verdict are one passage. NULL and empty
     texts have none; repeats within one document only, repeated rows included,
     do not count, nor do runs of one repeated word, which offer no place to cut.
@@ -244,25 +248,29 @@ def repeated_passages(
     table = stored(_paragraph_table(id_and_text(docs, id_col, text_col)), "paragraphs")
     links = saved(_similar_paragraphs(table, similarity))
     roots = connected_components(links).withColumnRenamed("node", "hash")
-    found = table.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+    ends = ["least", "last", "least_row", "last_row"]
+    found = table.groupBy("hash").agg(
+        F.min("id").alias("least"), F.max("id").alias("last"), F.min("row").alias("least_row"), F.max("row").alias("last_row")
+    )
     near = found.join(roots, "hash")
-    merged = near.groupBy("root").agg(F.min("least").alias("least"), F.max("last").alias("last"))
+    merged = near.groupBy("root").agg(*((F.min if "least" in end else F.max)(end).alias(end) for end in ends))
     single = found.join(roots.select("hash"), "hash", "left_anti").withColumn("root", F.col("hash"))
     several = near.select("hash", "root").join(merged, "root")
-    names = ["hash", "root", "least", "last"]
-    repeated = saved(single.select(names).unionByName(several.select(names)).where("least <> last").drop("last"))
+    names = ["hash", "root", *ends]
+    in_several = "least <> last OR least_row <> last_row OR (least IS NOT NULL AND least_row IS NOT NULL)"
+    repeated = saved(single.select(names).unionByName(several.select(names)).where(in_several).drop("last", "last_row"))
     # Both sides are dealt out for this join alone, so that adaptive execution can split a frequent passage.
-    places = flagged(table.select("id", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
+    places = flagged(table.select("id", "row", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
     marked = places.join(repeated, "hash").select(
-        "id", "first_word", "n_words", "root", F.col("id").eqNullSafe(F.col("least")).alias("kept")
+        "id", "row", "first_word", "n_words", "root", F.expr("id <=> least AND (id IS NOT NULL OR row = least_row)").alias("kept")
     )
-    by_text = Window.partitionBy("id").orderBy("first_word")
+    by_text = Window.partitionBy("id", "row").orderBy("first_word")
     end_before = F.lag(F.col("first_word") + F.col("n_words")).over(by_text)
     goes_on = (end_before == F.col("first_word")) & (F.lag("kept").over(by_text) == F.col("kept"))
     opens = F.when(goes_on, 0).otherwise(1)
     runs = marked.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_text))
     return (
-        runs.groupBy("id", "run")
+        runs.groupBy("id", "row", "run")
         .agg(
             F.min("first_word").alias("first_word"),
             F.sum("n_words").alias("n_words"),
@@ -270,5 +278,5 @@ def repeated_passages(
             F.first("kept").alias("kept"),
         )
         .where(F.col("n_words") >= min_words)
-        .drop("run")
+        .drop("row", "run")
     )

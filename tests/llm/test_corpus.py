@@ -376,6 +376,14 @@ def test_similar_paragraphs_share_a_key(spark):
     assert met.select("pair").distinct().count() >= 0.985 * 3_000
 
 
+def test_passages_of_documents_without_an_id(spark):
+    alone, mixed = prose(81, 80), prose(82, 80)
+    rows = [(None, f"{prose(1, 60)} {alone} {prose(2, 60)}"), (None, f"{prose(3, 60)} {alone} {prose(4, 60)}")]
+    rows += [(None, f"{prose(5, 60)} {mixed} {prose(6, 60)}"), (7, f"{prose(7, 60)} {mixed} {prose(8, 60)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["id"] or 0, row["kept"]) for row in found) == [(0, False), (0, False), (0, True), (7, True)]
+
+
 def test_edited_long_paragraphs_are_similar():
     left = np.arange(100, dtype="<u4").tobytes()
     assert passages._are_similar(left, np.arange(5, 100, dtype="<u4").tobytes(), 0.8)
