@@ -6,13 +6,15 @@ Each query reads whole tables (``documents``, ``labels``, ``benchmark``) from
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm import decontamination, exact_dedup, language_model, licenses, packing, passages
-from lastmile.llm import personal_data, simhash, token_counts, toxicity
+from lastmile.llm import personal_data, simhash, token_counts, toxicity, vector_codes
+from lastmile.llm.frames import saved, spread_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +100,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that several documents share, and which occurrence of each stays."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors, parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = saved(vector_codes.encode_vectors(vectors, codebooks, keep=("label",)).withColumn("labels", F.struct("label")))
+    totals = coded.groupBy("labels").agg(F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return spread_join(coded, totals, "labels").select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
