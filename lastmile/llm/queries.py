@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm import decontamination, exact_dedup, language_model, licenses, packing, passages
-from lastmile.llm import personal_data, simhash, token_counts, toxicity, vector_codes
+from lastmile.llm import personal_data, secrets, simhash, token_counts, toxicity, vector_codes
 from lastmile.llm.frames import saved, spread_join
 
 
@@ -72,6 +72,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets, with a digest of those of known form."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_randomness(secrets.labelled_samples(docs)))
+    counts = [f"n_{kind}" for kind in secrets.BASE_KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or paraphrased."""
     found = decontamination.benchmark_leaks(
