@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lastmile.llm import decontamination, exact_dedup, language_model, licenses, packing, passages
 from lastmile.llm import personal_data, secrets, simhash, token_counts, toxicity, vector_codes
-from lastmile.llm.frames import saved, spread_join
+from lastmile.llm.frames import flagged, saved, spread_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,8 +92,12 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer every document is to the texts labelled good than to the whole corpus."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    models = language_model.fit_losses(marked.select("text", F.coalesce("good", F.lit(False)).alias("target")))
+    # Only texts that are probably good move to meet their labels; the bitmap lets few others through.
+    marked = flagged(docs.select("doc_id", "text"), good, ["doc_id"], "likely")
+    likely = marked.where("likely").join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
+    targets = likely.select("text", F.coalesce("good", F.lit(False)).alias("target"))
+    others = marked.where("NOT likely").select("text", F.lit(False).alias("target"))
+    models = language_model.fit_losses(targets.unionByName(others))
     return language_model.score_documents(docs, models).withColumnRenamed("id", "doc_id")
 
 
