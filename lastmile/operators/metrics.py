@@ -36,19 +36,21 @@ METRIC_COLUMNS = [
 
 
 def extract_recent_deliveries(
-    deliveries: DataFrame, trips: DataFrame, routes: DataFrame, lookback: str = "1 day"
+    deliveries: DataFrame, trips: DataFrame, routes: DataFrame, lookback: str | None = "1 day"
 ) -> DataFrame:
-    """Delivered deliveries scheduled within ``lookback`` of the latest scheduled time.
+    """Delivered deliveries scheduled within ``lookback`` of the latest scheduled time; all that have one without it.
 
     The anchor is the latest ``scheduled_datetime`` over all deliveries, any
     status. The filter runs before the joins, so the trip join sees one
     day's deliveries and adaptive execution can broadcast them.
     """
-    oldest = deliveries.select(F.max("scheduled_datetime") - F.expr(f"INTERVAL {lookback}")).scalar()
-    recent = deliveries.filter(
-        (F.col("delivery_status") == "delivered")
-        & (F.col("scheduled_datetime") >= oldest)
-    )
+    if lookback is None:
+        in_reach = F.col("scheduled_datetime").isNotNull()
+    else:
+        in_reach = F.col("scheduled_datetime") >= deliveries.select(
+            F.max("scheduled_datetime") - F.expr(f"INTERVAL {lookback}")
+        ).scalar()
+    recent = deliveries.filter((F.col("delivery_status") == "delivered") & in_reach)
     trip_cols = trips.select(
         "trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime", "fuel_consumed_liters"
     )
@@ -117,10 +119,15 @@ def deliveries_in_trip(batch: DataFrame) -> DataFrame:
     return batch.join(sizes, "trip_id", "left")
 
 
+def has_valid_weight(low: float = 0, high: float = 10000) -> Column:
+    """``low < package_weight_kg < high``; false for a NULL weight."""
+    w = F.col("package_weight_kg")
+    return F.coalesce((w > low) & (w < high), F.lit(False))
+
+
 def filter_valid_weight(df: DataFrame, low: float = 0, high: float = 10000) -> DataFrame:
     """Keeps ``low < package_weight_kg < high``; NULL weights drop."""
-    w = F.col("package_weight_kg")
-    return df.filter((w > low) & (w < high))
+    return df.filter(has_valid_weight(low, high))
 
 
 def stamp_validity(df: DataFrame) -> DataFrame:
@@ -132,19 +139,17 @@ def stamp_validity(df: DataFrame) -> DataFrame:
     })
 
 
-def transform_deliveries(
+def measure_deliveries(
     batch: DataFrame,
     grace_minutes: float = 30,
     fuel_price: float = 5000,
     base_revenue: float = 20000,
     revenue_per_kg: float = 500,
-    weight_low: float = 0,
-    weight_high: float = 10000,
 ) -> DataFrame:
-    """Per-delivery metrics for an extracted batch, after the weight filter.
+    """Per-delivery metrics for all rows of an extracted batch.
 
-    ``deliveries_in_trip`` is counted over the whole batch before the weight
-    filter, so a trip's cost is shared among all its extracted rows.
+    ``deliveries_in_trip`` is counted over the whole batch, also rows whose weight
+    is not valid, so a trip's cost is shared among all its extracted rows.
     """
     counted = deliveries_in_trip(batch)
     timed = counted.withColumns({
@@ -158,7 +163,14 @@ def transform_deliveries(
         "cost_per_delivery": cost_per_delivery(fuel_price=fuel_price),
         "revenue_per_delivery": revenue_per_delivery(base=base_revenue, per_kg=revenue_per_kg),
     }).withColumn("is_on_time", is_on_time(grace_minutes=grace_minutes))
-    return stamp_validity(filter_valid_weight(measured, weight_low, weight_high))
+    return stamp_validity(measured)
+
+
+def transform_deliveries(
+    batch: DataFrame, weight_low: float = 0, weight_high: float = 10000, **settings: float
+) -> DataFrame:
+    """The metrics of :func:`measure_deliveries` for rows with a valid weight."""
+    return filter_valid_weight(measure_deliveries(batch, **settings), weight_low, weight_high)
 
 
 def delivery_metrics(transformed: DataFrame) -> DataFrame:

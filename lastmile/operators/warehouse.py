@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import date_key, full_name, half_hour_key, open_end_date, ratio_half_up
 from lastmile.functions.keys import assign_surrogate_keys
+from lastmile.operators.metrics import has_valid_weight
 
 DateLike = dt.date | str | Column | None
 
@@ -161,8 +162,7 @@ def dim_route(routes: DataFrame, existing: DataFrame | None = None) -> DataFrame
 def already_loaded(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Distinct ``key`` values of the batch that the stored table already holds.
 
-    The stored table (facts, customers) grows with every load while a batch
-    stays small. Its keys are first narrowed to the batch's key range, a
+    The stored table grows with every load while a batch stays small. Its keys are first narrowed to the batch's key range, a
     filter that reaches the Parquet scan and skips row groups outside it, so
     only candidate keys reach the semi join with the batch keys; adaptive
     execution broadcasts the batch side once it has measured it.
@@ -274,26 +274,34 @@ def fact_rows(resolved: DataFrame, batch_id: int, loaded_at: dt.datetime) -> Dat
 
 
 def new_facts(
-    transformed: DataFrame,
-    dims: dict[str, DataFrame],
-    existing_facts: DataFrame | None,
-    batch_id: int,
-    loaded_at: dt.datetime,
+    fresh: DataFrame, dims: dict[str, DataFrame], last_key: int | None, batch_id: int, loaded_at: dt.datetime
 ) -> DataFrame:
-    """Keyed fact rows for deliveries that no earlier load stored.
-
-    The anti join on ``delivery_id`` runs after the transform, so the trip
-    sizes behind the per-delivery cost are unchanged by earlier loads.
-    """
-    rows = transformed
-    if existing_facts is not None:
-        rows = rows.join(already_loaded(existing_facts, rows, "delivery_id"), "delivery_id", "left_anti")
+    """Keyed fact rows for transformed deliveries that no earlier load stored; keys go on after ``last_key``."""
     resolved = resolve_dimension_keys(
-        date_time_keys(rows), dims["dim_vehicle"], dims["dim_driver"], dims["dim_route"], dims["dim_customer"]
+        date_time_keys(fresh), dims["dim_vehicle"], dims["dim_driver"], dims["dim_route"], dims["dim_customer"]
     )
     facts = fact_rows(resolved, batch_id, loaded_at)
-    start = _max_key(existing_facts, "delivery_key")
-    return assign_surrogate_keys(facts, "delivery_key", ["delivery_id"], start).select(*FACT_COLUMNS)
+    return assign_surrogate_keys(facts, "delivery_key", ["delivery_id"], last_key or 0).select(*FACT_COLUMNS)
+
+
+def loading_obstacle(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Adds ``obstacle``: the first reason why a delivered delivery cannot become a fact, else NULL.
+
+    In order: ``unscheduled``, ``no_trip`` (none given or unknown), ``no_route`` (likewise, for the
+    trip) and ``invalid_weight``. Deliveries without a trip do not take part in the join.
+    """
+    rows = deliveries.select("delivery_id", "trip_id", "scheduled_datetime", has_valid_weight().alias("valid"))
+    known_routes = routes.select("route_id", F.lit(True).alias("routed")).distinct()
+    known_trips = trips.select("trip_id", "route_id", F.lit(True).alias("planned")).join(known_routes, "route_id", "left")
+    with_trip = rows.where("trip_id IS NOT NULL").join(known_trips.drop("route_id"), "trip_id", "left")
+    without = rows.where("trip_id IS NULL").withColumns({name: F.lit(None).cast("boolean") for name in ("planned", "routed")})
+    obstacle = (
+        F.when(F.col("scheduled_datetime").isNull(), "unscheduled")
+        .when(F.col("planned").isNull(), "no_trip")
+        .when(F.col("routed").isNull(), "no_route")
+        .when(~F.col("valid"), "invalid_weight")
+    )
+    return with_trip.unionByName(without).select("delivery_id", "scheduled_datetime", obstacle.alias("obstacle"))
 
 
 def fact_as_of(fact: DataFrame, batch_id: int) -> DataFrame:

@@ -5,8 +5,9 @@ their dimensions side by side with the extract and the transform, then appends
 new customers and new facts and refreshes the daily totals of the batch's dates.
 Intermediate results are checkpointed to the shared checkpoint folder, which
 cuts lineage so a lost executor only recomputes from the last checkpoint. A
-failing stage raises; a rerun of a batch appends nothing, because facts are
-anti-joined on ``delivery_id`` against every earlier load.
+failing stage raises; a rerun of a batch appends nothing, because the load log
+knows every stored delivery. ``backfill_history`` loads what lies before the
+first daily load in the same way, month by month.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lastmile.operators import marts, metrics, warehouse as wh
 from lastmile.session import checkpoint_root, run_concurrently, work_folder
+from lastmile.sources.load_log import LoadLog
 from lastmile.sources.tables import read_table, read_tables
 from lastmile.sources.warehouse import Warehouse
 
@@ -92,11 +94,15 @@ def add_new_members(
 
 
 def extend_calendar(spark: SparkSession, store: Warehouse, batch: DataFrame) -> None:
-    """Add the days up to the batch's latest scheduled day that the calendar lacks."""
-    last = batch.agg(F.max(F.to_date("scheduled_datetime"))).first()[0]
-    stored = store.read("dim_date").agg(F.max("full_date")).first()[0]
-    if last and last > stored:
-        store.append("dim_date", wh.dim_date(spark, str(stored + dt.timedelta(days=1)), str(last)))
+    """Add the days that the calendar lacks before its first day and after its last to cover the batch."""
+    day = F.to_date("scheduled_datetime")
+    low, high = batch.agg(F.min(day), F.max(day)).first()
+    first, last = store.read("dim_date").agg(F.min("full_date"), F.max("full_date")).first()
+    one = dt.timedelta(days=1)
+    if low and low < first:
+        store.append("dim_date", wh.dim_date(spark, str(low), str(first - one)))
+    if high and high > last:
+        store.append("dim_date", wh.dim_date(spark, str(last + one), str(high)))
 
 
 def apply_snapshot(store: Warehouse, name: str, snapshot: DataFrame, as_of, scd_type: int = 2) -> DataFrame:
@@ -108,6 +114,47 @@ def apply_snapshot(store: Warehouse, name: str, snapshot: DataFrame, as_of, scd_
     return store.read(name)
 
 
+def fill_dimensions(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    store: Warehouse,
+    as_of: dt.date | str,
+    calendar: tuple[str, str],
+    prepare_batch: Callable[[], object],
+) -> object:
+    """Fill the calendars and add new vehicles, drivers and routes beside the batch, whose result is returned."""
+    prepared, *_ = run_concurrently(
+        prepare_batch,
+        lambda: store.write_if_empty("dim_date", wh.dim_date(spark, *calendar)),
+        lambda: store.write_if_empty("dim_time", wh.dim_time(spark)),
+        lambda: add_new_members(store, "dim_vehicle", tables["vehicles"], "vehicle_id", partial(wh.dim_vehicle, as_of=as_of)),
+        lambda: add_new_members(store, "dim_driver", tables["drivers"], "driver_id", partial(wh.dim_driver, as_of=as_of)),
+        lambda: add_new_members(store, "dim_route", tables["routes"], "route_id", wh.dim_route),
+    )
+    return prepared
+
+
+def fill_batch_members(spark: SparkSession, store: Warehouse, batch: DataFrame, as_of: dt.date | str) -> dict[str, DataFrame]:
+    """Add the batch's days and customers; returns the dimensions that its facts refer to."""
+    extend_calendar(spark, store, batch)
+    customers = wh.new_customers(batch, store.read("dim_customer"), as_of)
+    if not customers.isEmpty():
+        store.append("dim_customer", customers)
+    return {name: store.read(name) for name in ("dim_vehicle", "dim_driver", "dim_route", "dim_customer")}
+
+
+def append_new_facts(
+    log: LoadLog, batch: DataFrame, dims: dict[str, DataFrame], batch_id: int, loaded_at: dt.datetime, step: str = "load"
+) -> int:
+    """Store the batch's deliveries that no load has stored yet; returns their number."""
+    fresh = log.mark_loaded(batch).where(~F.col("loaded")).drop("loaded")
+    facts = wh.new_facts(fresh, dims, log.last_key(), batch_id, loaded_at)
+    loaded = facts.count()
+    if loaded:
+        log.append_facts(batch_id, facts, step)
+    return loaded
+
+
 def daily_load(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -120,43 +167,103 @@ def daily_load(
 ) -> DataFrame:
     """Run one load and return its one-row report of record counts."""
     checkpoint_root(spark)
+    store.refresh()
     loaded_at = loaded_at or _now()
     as_of = as_of or loaded_at.date()
+    log = LoadLog(store)
+    log.recover()
 
-    def extract_and_transform() -> tuple[int, DataFrame | None, int]:
+    def measure_batch() -> DataFrame:
         extract = metrics.extract_recent_deliveries(
             tables["deliveries"], tables["trips"], tables["routes"], lookback=lookback
-        ).checkpoint(eager=True)
-        extracted = extract.count()
-        if not extracted:
-            return 0, None, 0
-        transformed = metrics.transform_deliveries(extract).checkpoint(eager=True)
-        return extracted, transformed, transformed.count()
-
-    # Calendars, the batch and the three snapshot dimensions do not depend on
-    # each other, so they run side by side.
-    (extracted, transformed, transformed_n), *_ = run_concurrently(
-        extract_and_transform,
-        lambda: store.write_if_empty("dim_date", wh.dim_date(spark, *calendar)),
-        lambda: store.write_if_empty("dim_time", wh.dim_time(spark)),
-        lambda: add_new_members(store, "dim_vehicle", tables["vehicles"], "vehicle_id", partial(wh.dim_vehicle, as_of=as_of)),
-        lambda: add_new_members(store, "dim_driver", tables["drivers"], "driver_id", partial(wh.dim_driver, as_of=as_of)),
-        lambda: add_new_members(store, "dim_route", tables["routes"], "route_id", wh.dim_route),
-    )
+        )
+        return metrics.measure_deliveries(extract).checkpoint(eager=True)
+
+    measured = fill_dimensions(spark, tables, store, as_of, calendar, measure_batch)
+    extracted, valid = measured.agg(F.count(F.lit(1)), F.count_if(metrics.has_valid_weight())).first()
     loaded = 0
-    if transformed is not None:
-        extend_calendar(spark, store, transformed)
-        customers = wh.new_customers(transformed, store.read("dim_customer"), as_of)
-        if not customers.isEmpty():
-            store.append("dim_customer", customers)
-        dims = {name: store.read(name) for name in ("dim_vehicle", "dim_driver", "dim_route", "dim_customer")}
-        facts = wh.new_facts(transformed, dims, store.read("fact_deliveries"), batch_id, loaded_at)
-        loaded = facts.count()
-        if loaded:
-            store.append("fact_deliveries", facts.sortWithinPartitions("date_key"), ["etl_batch_id"])
+    if extracted:
+        transformed = metrics.filter_valid_weight(measured)
+        dims = fill_batch_members(spark, store, transformed, as_of)
+        loaded = append_new_facts(log, transformed, dims, batch_id, loaded_at)
         # Also without new facts: a run that stopped before this step is made up for here.
         refresh_daily_totals(store, wh.date_time_keys(transformed), loaded_at)
-    return spark.createDataFrame([(int(batch_id), extracted, transformed_n, loaded, 0)], LOAD_REPORT)
+    return spark.createDataFrame([(int(batch_id), extracted, valid, loaded, 0)], LOAD_REPORT)
+
+
+def group_months(counts: list[tuple[str, int]], least: int) -> list[list[str]]:
+    """Neighbouring months put together until each group but the last has ``least`` rows."""
+    groups: list[list[str]] = []
+    rows = least
+    for month, count in counts:
+        if rows >= least:
+            groups.append([])
+            rows = 0
+        groups[-1].append(month)
+        rows += count
+    return groups
+
+
+def backfill_history(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    store: Warehouse,
+    batch_id: int,
+    as_of: dt.date | str | None = None,
+    loaded_at: dt.datetime | None = None,
+    calendar: tuple[str, str] = ("2020-01-01", "2030-12-31"),
+    step_rows: int = 1_000_000,
+) -> DataFrame:
+    """Load every delivered delivery that the warehouse lacks, whenever it was scheduled.
+
+    Trips are measured over the whole history, since one may span two months. The facts then
+    go in month by month, each month a step of its own in the load log; months with fewer than
+    ``step_rows`` new facts share a step. A run that stopped is simply started again and goes on
+    with the deliveries still missing. Returns the account of :func:`account_for_deliveries`.
+    """
+    store.refresh()
+    loaded_at = loaded_at or _now()
+    as_of = as_of or loaded_at.date()
+    log = LoadLog(store)
+    log.recover()
+
+    def measure_history() -> DataFrame:
+        extract = metrics.extract_recent_deliveries(tables["deliveries"], tables["trips"], tables["routes"], lookback=None)
+        transformed = metrics.transform_deliveries(extract).withColumn("month", F.date_format("scheduled_datetime", "yyyyMM"))
+        path = work_folder(spark, "history")
+        # Ranges of months and ids keep the files few and split a busy month over tasks.
+        transformed.repartitionByRange("month", "delivery_id").write.partitionBy("month").parquet(path)
+        return spark.read.schema(transformed.schema).parquet(path)
+
+    history = fill_dimensions(spark, tables, store, as_of, calendar, measure_history)
+    if not history.isEmpty():
+        dims = fill_batch_members(spark, store, history, as_of)
+        missing = log.mark_loaded(history).where(~F.col("loaded")).groupBy("month").count().orderBy("month").collect()
+        for months in group_months([(row["month"], row["count"]) for row in missing], step_rows):
+            step = history.where(F.col("month").isin(months))
+            append_new_facts(log, step, dims, batch_id, loaded_at, step=f"{months[0]}-{months[-1]}")
+        refresh_daily_totals(store, wh.date_time_keys(history), loaded_at)
+    return account_for_deliveries(tables, log, batch_id)
+
+
+def account_for_deliveries(tables: Mapping[str, DataFrame], log: LoadLog, batch_id: int) -> DataFrame:
+    """Where each delivered delivery went, counted per month of its scheduled time and outcome.
+
+    Outcomes are why it cannot be loaded (see :func:`lastmile.operators.warehouse.loading_obstacle`),
+    ``already_loaded`` by another batch, ``loaded`` by this one, or ``pending`` while a load is incomplete.
+    """
+    delivered = tables["deliveries"].where(F.col("delivery_status") == "delivered")
+    judged = wh.loading_obstacle(delivered, tables["trips"], tables["routes"])
+    by_others = log.mark_loaded(judged, "by_others", F.col("etl_batch_id") != int(batch_id))
+    marked = log.mark_loaded(by_others, "by_this", F.col("etl_batch_id") == int(batch_id))
+    outcome = (
+        F.when(F.col("obstacle").isNotNull(), F.col("obstacle"))
+        .when(F.col("by_others"), "already_loaded")
+        .when(F.col("by_this"), "loaded")
+        .otherwise("pending")
+    )
+    month = F.trunc("scheduled_datetime", "month").alias("month")
+    return marked.groupBy(month, outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def build_warehouse(
@@ -240,6 +347,12 @@ def warehouse_daily_load(
     return daily_load(spark, read_sources(spark, data_dir), store, batch_id, as_of=as_of, lookback=lookback)
 
 
+def warehouse_backfill(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One daily load into a fresh warehouse, then the whole history before it, and where each delivery went."""
+    store = build_warehouse(spark, data_dir, lookback="1 day", as_of=as_of)
+    return backfill_history(spark, read_sources(spark, data_dir), store, 2, as_of=as_of)
+
+
 def daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a fresh warehouse after one 30-day load."""
     store = build_warehouse(spark, data_dir)

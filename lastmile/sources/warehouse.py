@@ -3,8 +3,9 @@
 Tables are folders under the root. Dimensions that load once are written only
 while empty; the customer dimension and the fact table only ever append; a
 changed dimension is written as a new snapshot folder, never over the one being
-read, and takes its place for later reads and appends once it is complete. The fact table is partitioned by ``etl_batch_id``; the daily
-totals by ``date_key``, so a refresh overwrites just the dates it touched.
+read, and takes its place for later reads and appends once it is complete. The
+fact table is partitioned by ``etl_batch_id``; the daily totals by ``date_key``,
+so a refresh overwrites just the dates it touched.
 """
 
 from __future__ import annotations
@@ -37,14 +38,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshots: dict[str, str] | None = None
+
+    def refresh(self) -> None:
+        """Look for snapshots that others have written since; each load begins with this."""
+        self._snapshots = None
 
     def path(self, name: str) -> str:
         """The folder that holds the table now: its newest snapshot, or its first folder."""
-        log = self._read_folder(f"{self.root}/{SNAPSHOT_LOG}")
-        newest = None
-        if log is not None:
-            newest = log.filter(F.col("name") == name).agg(F.max_by("folder", "written_at")).first()[0]
-        return f"{self.root}/{newest or name}"
+        if self._snapshots is None:
+            log = self._read_folder(f"{self.root}/{SNAPSHOT_LOG}")
+            newest = [] if log is None else log.groupBy("name").agg(F.max_by("folder", "written_at")).collect()
+            self._snapshots = {row[0]: row[1] for row in newest}
+        return f"{self.root}/{self._snapshots.get(name, name)}"
 
     def read(self, name: str) -> DataFrame | None:
         """The table, or None while it has never been written."""
@@ -95,4 +101,5 @@ class Warehouse:
         entry = [(name, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         log = self.spark.createDataFrame(entry, "name string, folder string, written_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{SNAPSHOT_LOG}")
+        self.refresh()
         return f"{self.root}/{folder}"
