@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import event_ts, utc_date
-from lastmile.operators import events
+from lastmile.operators import events, intervals
 from lastmile.session import checkpoint_root, work_folder
 from lastmile.sources.archive import archive_by_date
 from lastmile.sources.tables import read_stream, read_table
@@ -161,6 +161,12 @@ def summarize_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def trip_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the request feed into the alerts table and attribute its alerts to the trips under way."""
+    alerts = request_streams.read_alerts(spark, _run_alerts(spark, data_dir))
+    return intervals.trip_deviation_report(alerts, read_table(spark, data_dir, "trips"))
+
+
 def event_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status code and JSON body for every distinct request of the three endpoints.
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import planning
-from lastmile.sources.tables import read_tables
+from lastmile.operators import intervals, planning
+from lastmile.sources.tables import read_table, read_tables
 
 
 def vehicle_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count, first departure and last arrival per vehicle; idle vehicles get 0."""
     vehicles, trips = read_tables(spark, data_dir, "vehicles", "trips")
     return planning.vehicle_usage(vehicles, trips)
+
+
+def double_booked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that overlap another trip of the same vehicle or driver."""
+    return intervals.double_booked_trips(read_table(spark, data_dir, "trips"))
