@@ -26,14 +26,12 @@ REQUEST_COLUMNS = [
     "tracking_number", "loc_lat", "loc_lon", "dest_lat", "dest_lon", "current_speed_kmh", "has_speed",
 ]
 
-# Error messages of rejected and unanswerable requests.
-MSG_INVALID_JSON = "JSON inválido"
-MSG_DELIVERY_REQUIRED = "delivery_id es requerido"
-MSG_MISSING_PARAMS = "Faltan parámetros requeridos"
-MSG_UNKNOWN_ENDPOINT = "Endpoint desconocido"
-MSG_DELIVERY_NOT_FOUND = "Entrega no encontrada"
-MSG_ROUTE_NOT_FOUND = "Ruta no encontrada"
-NO_ETA = "No disponible"
+# What rejected and unanswerable requests are told.
+NOT_AN_OBJECT = "the request is no JSON object"
+UNKNOWN_ENDPOINT = "no such endpoint"
+UNKNOWN_DELIVERY = "no status is stored for this delivery"
+UNKNOWN_ROUTE = "no waypoints are stored for this route"
+NO_ARRIVAL = "No disponible"
 
 
 def _kind(value: Column) -> Column:
@@ -130,7 +128,7 @@ def _point(lat: str, lon: str) -> Column:
 
 
 def validate_requests(parsed: DataFrame) -> DataFrame:
-    """Adds ``status_code`` (200 or 400) and ``error`` by the endpoint's required fields.
+    """Adds ``status_code`` (200 or 400) and ``error``, which names the required fields that are missing.
 
     Verify needs ``delivery_id``; ETA needs ``vehicle_id`` and both points;
     deviation needs ``vehicle_id``, the current point and ``route_id``. An id
@@ -138,20 +136,18 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
     point needs numeric ``lat`` and ``lon``.
     """
     endpoint = F.col("endpoint")
+    needed = {
+        "delivery_id": (("verify",), _present("delivery_id")),
+        "vehicle_id": (("eta", "deviation"), _present("vehicle_id")),
+        "current_location": (("eta", "deviation"), _point("loc_lat", "loc_lon")),
+        "destination": (("eta",), _point("dest_lat", "dest_lon")),
+        "route_id": (("deviation",), _present("route_id")),
+    }
+    missing = F.concat_ws(", ", *(F.when(endpoint.isin(*users) & ~given, name) for name, (users, given) in needed.items()))
     error = (
-        F.when(~F.col("parse_ok"), F.lit(MSG_INVALID_JSON))
-        .when((endpoint == "verify") & ~_present("delivery_id"), F.lit(MSG_DELIVERY_REQUIRED))
-        .when(
-            (endpoint == "eta")
-            & ~(_present("vehicle_id") & _point("loc_lat", "loc_lon") & _point("dest_lat", "dest_lon")),
-            F.lit(MSG_MISSING_PARAMS),
-        )
-        .when(
-            (endpoint == "deviation")
-            & ~(_present("vehicle_id") & _point("loc_lat", "loc_lon") & _present("route_id")),
-            F.lit(MSG_MISSING_PARAMS),
-        )
-        .when(~endpoint.isin("verify", "eta", "deviation"), F.lit(MSG_UNKNOWN_ENDPOINT))
+        F.when(~F.col("parse_ok"), NOT_AN_OBJECT)
+        .when(~endpoint.isin("verify", "eta", "deviation"), UNKNOWN_ENDPOINT)
+        .when(missing != "", F.concat(F.lit("missing: "), missing))
     )
     return parsed.withColumn("error", error).withColumn(
         "status_code", F.when(F.col("error").isNull(), F.lit(200)).otherwise(F.lit(400))
@@ -217,7 +213,7 @@ def route_deviation(
     return joined.select(
         *[c for c in requests.columns if c != "status_code" and c != "error"],
         code.alias("status_code"),
-        F.when(code == 404, F.lit(MSG_ROUTE_NOT_FOUND)).otherwise(F.col("error")).alias("error"),
+        F.when(code == 404, F.lit(UNKNOWN_ROUTE)).otherwise(F.col("error")).alias("error"),
         F.when(code == 200, round_half_even("__distance", 2)).alias("deviation_km"),
         F.when(code == 200, F.col("__distance") > threshold_km).alias("is_deviated"),
         F.when(code == 200, F.col("__distance")).alias("distance_km"),
@@ -247,7 +243,7 @@ def verify_deliveries(requests: DataFrame, status: DataFrame) -> DataFrame:
     return joined.select(
         *[c for c in requests.columns if c not in ("status_code", "error", "tracking_number")],
         code.alias("status_code"),
-        F.when(code == 404, F.lit(MSG_DELIVERY_NOT_FOUND)).otherwise(F.col("error")).alias("error"),
+        F.when(code == 404, F.lit(UNKNOWN_DELIVERY)).otherwise(F.col("error")).alias("error"),
         F.when(ok, F.col("__tracking")).alias("tracking_number"),
         F.when(ok, F.col("__status")).alias("status"),
         F.when(ok, F.col("__delivered")).alias("delivered_datetime"),
@@ -297,7 +293,7 @@ def event_responses(verified: DataFrame, etas: DataFrame, deviations: DataFrame)
             _json(
                 F.col("vehicle_id"),
                 F.col("distance_remaining_km"),
-                F.coalesce(_iso(F.col("eta")), F.lit(NO_ETA)).alias("eta"),
+                F.coalesce(_iso(F.col("eta")), F.lit(NO_ARRIVAL)).alias("eta"),
                 F.col("eta_minutes").alias("estimated_minutes"),
             ),
         )

@@ -31,13 +31,14 @@ WITH requests AS (
     FROM checked
 ), validated AS (
     SELECT *,
-           CASE WHEN NOT parse_ok THEN 'JSON inválido'
-                WHEN endpoint = 'verify' AND coalesce(delivery_id, '') = '' THEN 'delivery_id es requerido'
-                WHEN endpoint = 'eta' AND (coalesce(vehicle_id, '') = '' OR loc_lat IS NULL OR loc_lon IS NULL
-                                           OR dest_lat IS NULL OR dest_lon IS NULL) THEN 'Faltan parámetros requeridos'
-                WHEN endpoint = 'deviation' AND (coalesce(vehicle_id, '') = '' OR loc_lat IS NULL OR loc_lon IS NULL
-                                                 OR coalesce(route_id, '') = '') THEN 'Faltan parámetros requeridos'
-                WHEN endpoint NOT IN ('verify', 'eta', 'deviation') THEN 'Endpoint desconocido'
+           CASE WHEN NOT parse_ok THEN 'the request is no JSON object'
+                WHEN endpoint NOT IN ('verify', 'eta', 'deviation') THEN 'no such endpoint'
+                ELSE 'missing: ' || nullif(concat_ws(', ',
+                    CASE WHEN endpoint = 'verify' AND coalesce(delivery_id, '') = '' THEN 'delivery_id' END,
+                    CASE WHEN endpoint <> 'verify' AND coalesce(vehicle_id, '') = '' THEN 'vehicle_id' END,
+                    CASE WHEN endpoint <> 'verify' AND (loc_lat IS NULL OR loc_lon IS NULL) THEN 'current_location' END,
+                    CASE WHEN endpoint = 'eta' AND (dest_lat IS NULL OR dest_lon IS NULL) THEN 'destination' END,
+                    CASE WHEN endpoint = 'deviation' AND coalesce(route_id, '') = '' THEN 'route_id' END), '')
            END AS error
     FROM parsed
 ), current_status AS (
