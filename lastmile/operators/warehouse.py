@@ -434,3 +434,59 @@ def refresh_customer_activity(dim_customer: DataFrame, fact: DataFrame) -> DataF
         F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("total_deliveries"),
         "customer_category",
     )
+
+
+def plain_name(name: str | Column) -> Column:
+    """A name in lower case, without spaces at its ends and with single ones inside; accents stay."""
+    return F.lower(F.regexp_replace(F.trim(name), " +", " "))
+
+
+def match_registry(dim_customer: DataFrame, registry: DataFrame) -> DataFrame:
+    """The customer dimension with ids and types from the customer registry.
+
+    Customers match by :func:`plain_name`; of several entries the one with the smallest id counts. A
+    customer without an entry has no id and is an ``Individual``. No row is added or lost, and keys stay.
+    """
+    entries = registry.groupBy(plain_name("customer_name").alias("plain")).agg(
+        F.min_by(F.struct("customer_id", "customer_type"), "customer_id").alias("entry")
+    )
+    matched = dim_customer.withColumn("plain", plain_name("customer_name")).join(entries, "plain", "left")
+    found = {
+        "customer_id": F.col("entry.customer_id"),
+        "customer_type": F.when(F.col("entry").isNull(), "Individual").otherwise(F.col("entry.customer_type")),
+    }
+    return matched.select(*[found.get(name, F.col(name)).alias(name) for name in dim_customer.columns])
+
+
+def driver_punctuality(
+    drivers: DataFrame, trips: DataFrame, deliveries: DataFrame, high: float = 0.9, medium: float = 0.8, grace_minutes: int = 30
+) -> DataFrame:
+    """Per driver: delivered deliveries with known times, those on time, and the performance category.
+
+    ``Alto`` from a share of ``high`` on time, ``Medio`` from ``medium``, else ``Bajo``; ``Regular`` without any.
+    Deliveries are counted per trip before they meet the trips, so a busy driver is one row per trip.
+    """
+    late_by = F.timestamp_diff("MICROSECOND", F.col("scheduled_datetime"), F.col("delivered_datetime"))
+    per_trip = (
+        deliveries.where((F.col("delivery_status") == "delivered") & late_by.isNotNull() & F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(late_by <= grace_minutes * 60_000_000).alias("punctual"))
+    )
+    per_driver = per_trip.join(trips.select("trip_id", "driver_id"), "trip_id").groupBy("driver_id").agg(
+        F.sum("n").alias("n"), F.sum("punctual").alias("punctual")
+    )
+    share = F.col("punctual") / F.col("n")
+    category = F.when(share >= high, "Alto").when(share >= medium, "Medio").when(share.isNotNull(), "Bajo").otherwise("Regular")
+    return drivers.select("driver_id").join(per_driver, "driver_id", "left").select(
+        "driver_id",
+        F.coalesce("n", F.lit(0)).alias("deliveries"),
+        F.coalesce("punctual", F.lit(0)).alias("on_time"),
+        category.alias("performance_category"),
+    )
+
+
+def with_performance(dim_driver: DataFrame, punctuality: DataFrame) -> DataFrame:
+    """The driver dimension with the categories of :func:`driver_punctuality` on current versions; keys stay."""
+    rated = punctuality.select("driver_id", F.col("performance_category").alias("rated"))
+    category = F.when(F.col("is_current"), F.coalesce("rated", "performance_category")).otherwise(F.col("performance_category"))
+    return dim_driver.join(rated, "driver_id", "left").withColumn("performance_category", category).select(*dim_driver.columns)

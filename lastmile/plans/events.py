@@ -19,6 +19,7 @@ from lastmile.operators import events, intervals
 from lastmile.session import checkpoint_root, work_folder
 from lastmile.sources.archive import archive_by_date
 from lastmile.sources.tables import read_stream, read_table
+from lastmile.streaming import alarms
 from lastmile.streaming import requests as request_streams
 from lastmile.streaming import status as status_streams
 
@@ -167,6 +168,14 @@ def trip_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.trip_deviation_report(alerts, read_table(spark, data_dir, "trips"))
 
 
+def request_error_alarms(spark: SparkSession, data_dir: str, window: str = "1 hour", max_error_rate: float = 0.05) -> DataFrame:
+    """Drain the request feed and return the error rate and alarm of each endpoint and hour."""
+    folder = work_folder(spark, "alarms")
+    requests = read_stream(spark, data_dir, "fleet_requests")
+    alarms.start_alarm_stream(requests, f"{folder}/seen_requests", f"{folder}/_checkpoints/alarms", window).awaitTermination()
+    return alarms.read_alarms(spark, f"{folder}/seen_requests", max_error_rate)
+
+
 def event_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status code and JSON body for every distinct request of the three endpoints.
 

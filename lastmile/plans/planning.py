@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastmile.operators import intervals, planning
+from lastmile.operators import forecasts, intervals, planning
 from lastmile.sources.tables import read_table, read_tables
 
 
@@ -17,3 +17,15 @@ def vehicle_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_booked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that overlap another trip of the same vehicle or driver."""
     return intervals.double_booked_trips(read_table(spark, data_dir, "trips"))
+
+
+def trip_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted arrivals of the trips of the last 60 days, learned from those before."""
+    trips, routes = read_tables(spark, data_dir, "trips", "routes")
+    return forecasts.predict_arrivals(trips, routes)
+
+
+def maintenance_budget_forecast(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", months: int = 12) -> DataFrame:
+    """Services due in the coming months and their budget."""
+    vehicles, maintenance, service_types = read_tables(spark, data_dir, "vehicles", "maintenance", "service_types")
+    return forecasts.forecast_maintenance(vehicles, maintenance, service_types, as_of, months)

@@ -408,3 +408,44 @@ def customer_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = wh.refresh_customer_activity(store.read("dim_customer"), store.read("fact_deliveries"))
     path = store.write_snapshot("dim_customer", refreshed, "activity")
     return spark.read.parquet(path).select(*wh.CUSTOMER_COLUMNS)
+
+
+def customer_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the customers of a 30-day load their registry ids and types; later loads and views read the result."""
+    store = build_warehouse(spark, data_dir)
+    registered = wh.match_registry(store.read("dim_customer"), read_table(spark, data_dir, "customer_registry"))
+    store.write_snapshot("dim_customer", registered, "registry")
+    return store.read("dim_customer").select("customer_key", "customer_name", "city", "customer_id", "customer_type")
+
+
+def driver_performance_category(spark: SparkSession, data_dir: str, high: float = 0.9, medium: float = 0.8, as_of=None) -> DataFrame:
+    """Rate all drivers by punctuality and store the driver dimension with their categories as a new snapshot."""
+    drivers, trips, deliveries = read_tables(spark, data_dir, "drivers", "trips", "deliveries")
+    store = Warehouse(spark, work_folder(spark, "driver_performance"))
+    store.write_if_empty("dim_driver", wh.dim_driver(drivers, as_of))
+    checkpoint_root(spark)
+    rated = wh.driver_punctuality(drivers, trips, deliveries, high, medium).checkpoint()
+    store.write_snapshot("dim_driver", wh.with_performance(store.read("dim_driver"), rated), "performance")
+    stored = store.read("dim_driver").where("is_current").select("driver_id", "performance_category")
+    return rated.drop("performance_category").join(stored, "driver_id")
+
+
+def driver_dimension_history(spark: SparkSession, old_dim: DataFrame, snapshot: DataFrame, as_of) -> DataFrame:
+    """Store a driver dimension in a fresh warehouse and apply a driver snapshot to it."""
+    store = Warehouse(spark, work_folder(spark, "dim_driver_changes"))
+    store.write_if_empty("dim_driver", old_dim)
+    return apply_snapshot(store, "dim_driver", snapshot, as_of)
+
+
+def facts_with_members(store: Warehouse, batch_id: int) -> DataFrame:
+    """The facts of one batch with the day, plate, driver and route code that their keys lead to."""
+    dims = {
+        "date_key": store.read("dim_date").select("date_key", "full_date"),
+        "vehicle_key": store.read("dim_vehicle").select("vehicle_key", "license_plate"),
+        "driver_key": store.read("dim_driver").select("driver_key", F.col("full_name").alias("conductor")),
+        "route_key": store.read("dim_route").select("route_key", "route_code"),
+    }
+    seen = store.read("fact_deliveries").where(F.col("etl_batch_id") == int(batch_id))
+    for key, dim in dims.items():
+        seen = seen.join(dim, key, "left")
+    return seen.select("delivery_id", "full_date", "license_plate", "conductor", "route_code")

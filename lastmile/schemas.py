@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -116,6 +117,20 @@ FLEET_REQUESTS = StructType([
     StructField("received_at", TimestampType()),
 ])
 
+SERVICE_TYPES = StructType([
+    StructField("maintenance_type", StringType()),
+    StructField("base_cost", MONEY),
+    StructField("interval_days", IntegerType()),
+])
+
+CUSTOMER_REGISTRY = StructType([
+    StructField("customer_id", LongType()),
+    StructField("customer_name", StringType()),
+    StructField("customer_type", StringType()),
+    StructField("city", StringType()),
+    StructField("registered_on", DateType()),
+])
+
 TABLES: dict[str, StructType] = {
     "vehicles": VEHICLES,
     "drivers": DRIVERS,
@@ -126,6 +141,8 @@ TABLES: dict[str, StructType] = {
     "route_waypoints": ROUTE_WAYPOINTS,
     "delivery_updates": DELIVERY_UPDATES,
     "fleet_requests": FLEET_REQUESTS,
+    "service_types": SERVICE_TYPES,
+    "customer_registry": CUSTOMER_REGISTRY,
 }
 
 # The six tables of the operational database, in load order.
