@@ -255,13 +255,13 @@ def driver_efficiency_ranking(
         )
         .join(drivers.select("driver_id", "first_name", "last_name"), "driver_id")
     )
-    score = F.col("total_kg") * F.col("on_time").cast("decimal(20,0)") / F.col("total_deliveries").cast("decimal(20,0)")
+    # These widths leave the quotient 13 decimal places, so that close scores do not tie.
+    weighted = F.col("total_kg").cast("decimal(16,2)") * F.col("on_time").cast("decimal(9,0)")
+    score = weighted / F.col("total_deliveries").cast("decimal(10,0)")
     ranked = per_driver.withColumn("score", score).withColumn(
         "driver_rank", F.rank().over(Window.orderBy(F.desc_nulls_first("score")))
     )
-    pct = F.round(
-        F.col("on_time").cast("decimal(38,0)") * 100 / F.col("total_deliveries").cast("decimal(20,0)"), 2
-    ).cast("decimal(38,2)")
+    pct = ratio_half_up(F.col("on_time").cast("decimal(20,0)") * 100, F.col("total_deliveries").cast("decimal(20,0)"))
     return (
         ranked.filter(F.col("driver_rank") <= k)
         .select(

@@ -137,3 +137,17 @@ def test_deliveries_by_city_month_end_clamp(spark):
     ])
     rows = ops.deliveries_by_city(deliveries, trips, routes).collect()
     assert [(r.destination_city, r.delivery_count) for r in rows] == [("B", 1)]
+
+
+def test_close_scores_do_not_tie(spark):
+    drivers = _df(spark, "drivers", [_driver(1), _driver(2)])
+    trips = _df(spark, "trips", [_trip(10, driver=1), _trip(11, driver=2)])
+    sched = dt.datetime(2025, 1, 1, 9)
+    late = sched + dt.timedelta(hours=1)
+    # 7.60 / 1013 and 7.57 / 1009 differ in the ninth decimal place.
+    deliveries = _df(spark, "deliveries", [
+        _delivery(100_000 * trip + n, trip, Decimal("0.00") if n else kg, sched, late if n else sched)
+        for trip, kg, count in ((10, Decimal("7.60"), 1013), (11, Decimal("7.57"), 1009)) for n in range(count)
+    ])
+    ranking = ops.driver_efficiency_ranking(drivers, trips, deliveries).collect()
+    assert [(row.driver_id, row.driver_rank) for row in ranking] == [(2, 1), (1, 2)]
