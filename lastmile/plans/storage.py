@@ -1,4 +1,4 @@
-"""Runnable storage jobs: snapshot load, store copy and clustered layout."""
+"""Runnable storage jobs: snapshot load, store copy and layouts by status, day and key."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas
+from lastmile.operators.metrics import extract_recent_deliveries
 from lastmile.session import run_concurrently, work_folder
+from lastmile.sources.layouts import read_recent_days, write_bucketed, write_by_day
 from lastmile.sources.store import CLUSTERED_LAYOUTS, copy_tables, read_source, write_batched, write_clustered
 from lastmile.sources.tables import read_operational, read_table, table_path
 
@@ -70,3 +72,41 @@ def clustered_layout(spark: SparkSession, data_dir: str, root: str | None = None
         for name, table in zip(CLUSTERED_LAYOUTS, tables)
     ]
     return _stack(counts)
+
+
+def extract_from_daily_files(spark: SparkSession, data_dir: str, lookback: str = "1 day", path: str | None = None) -> DataFrame:
+    """Store deliveries by scheduled day and extract the daily batch from the files of its days alone."""
+    path = path or work_folder(spark, "deliveries_by_day")
+    write_by_day(read_table(spark, data_dir, "deliveries"), path)
+    recent = read_recent_days(spark, path, lookback)
+    return extract_recent_deliveries(recent, read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "routes"), lookback)
+
+
+def trip_load_check(spark: SparkSession, data_dir: str, root: str | None = None, buckets: int = 16) -> DataFrame:
+    """Trips whose deliveries weigh more together than the trip's recorded weight, from tables bucketed by trip.
+
+    Both tables are stored in the same buckets, so neither moves for the join or for the sums per trip.
+    """
+    root = (root or work_folder(spark, "buckets")).rstrip("/")
+    database = f"buckets_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    keys = {"trips": None, "deliveries": "tracking_number"}
+    trips, deliveries = (
+        write_bucketed(
+            spark, read_table(spark, data_dir, name), f"{root}/{name}", f"{database}.{name}", "trip_id",
+            schemas.PRIMARY_KEYS[name], buckets, lookup,
+        )
+        for name, lookup in keys.items()
+    )
+    return overloaded_trips(trips, deliveries)
+
+
+def overloaded_trips(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Trips with a recorded weight below the sum of their packages, and both weights."""
+    loads = deliveries.groupBy("trip_id").agg(F.sum("package_weight_kg").alias("package_kg"))
+    return (
+        trips.select("trip_id", "total_weight_kg")
+        .join(loads, "trip_id")
+        .where("package_kg > total_weight_kg")
+        .select("trip_id", "total_weight_kg", F.col("package_kg").cast("decimal(20,2)").alias("package_kg"))
+    )
