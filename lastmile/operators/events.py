@@ -318,3 +318,29 @@ def event_responses(verified: DataFrame, etas: DataFrame, deviations: DataFrame)
         .alias("body"),
     )
     return verify.unionByName(eta).unionByName(deviation)
+
+
+def recover_updates(updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Status updates whose delivery id belongs to no delivery, with the delivery that their tracking number names.
+
+    Keeps the columns of ``updates`` and adds ``outcome``: ``no_number``, ``unknown``, ``ambiguous`` if several deliveries
+    have the number, or ``recovered`` with ``recovered_delivery_id``. Copies of an update count once.
+    """
+    known = deliveries.select(F.col("delivery_id").cast("string").alias("delivery_id"))
+    lost = updates.join(known, "delivery_id", "left_anti").dropDuplicates(["event_id"])
+    numbered = F.col("tracking_number") != ""
+    holders = deliveries.where(numbered).groupBy("tracking_number").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("delivery_id").alias("holder")
+    )
+    with_number = lost.where(numbered).join(holders, "tracking_number", "left")
+    without = lost.where(~F.coalesce(numbered, F.lit(False))).withColumns({
+        name: F.lit(None).cast("long") for name in ("holders", "holder")
+    })
+    outcome = (
+        F.when(~F.coalesce(numbered, F.lit(False)), "no_number")
+        .when(F.col("holders").isNull(), "unknown")
+        .when(F.col("holders") > 1, "ambiguous")
+        .otherwise("recovered")
+    )
+    judged = with_number.unionByName(without).withColumn("outcome", outcome)
+    return judged.select(*updates.columns, "outcome", F.when(F.col("outcome") == "recovered", F.col("holder")).alias("recovered_delivery_id"))

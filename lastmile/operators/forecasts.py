@@ -96,3 +96,36 @@ def forecast_maintenance(
         F.countDistinct("vehicle_id").alias("vehicles"),
         (F.count(F.lit(1)).cast("decimal(10,0)") * F.first("base_cost")).cast("decimal(20,2)").alias("budget"),
     )
+
+
+def forecast_city_demand(
+    deliveries: DataFrame, trips: DataFrame, routes: DataFrame, cutoff: dt.date | str | None = None, days: int = 28
+) -> DataFrame:
+    """Deliveries expected per destination city on each of the ``days`` after ``cutoff`` (default: as many before the latest scheduled day).
+
+    A city's mean per day over the ``days`` up to the cutoff, times how busy that weekday was in all cities. Only the share of
+    weekdays is shared between cities, so a small city's few deliveries do not shape its week. Deliveries are counted per trip and
+    day before they meet trips and routes.
+    """
+    day = F.to_date("scheduled_datetime")
+    last = deliveries.agg(F.max(day)).first()[0]
+    if cutoff is None:
+        cutoff = last - dt.timedelta(days=days) if last else dt.date(1970, 1, 1)
+    end = F.lit(str(cutoff)).cast("date")
+    per_trip = deliveries.where(day.isNotNull() & F.col("trip_id").isNotNull()).groupBy("trip_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    placed = per_trip.join(trips.select("trip_id", "route_id"), "trip_id").join(routes.select("route_id", "destination_city"), "route_id")
+    by_day = placed.groupBy("destination_city", "day").agg(F.sum("n").alias("n"))
+    recent = (F.col("day") > F.date_sub(end, days)) & (F.col("day") <= end)
+    cities = by_day.where(F.col("day") <= end).groupBy("destination_city").agg(
+        (F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)) / days).alias("mean")
+    )
+    week = by_day.where(recent).groupBy(F.weekday("day").alias("weekday")).agg(F.sum("n").alias("weekday_sum"))
+    all_days = by_day.where(recent).select(F.sum("n")).scalar()
+    coming = cities.withColumn("day", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, days)))).withColumn("weekday", F.weekday("day"))
+    busy = F.coalesce(F.col("weekday_sum") * 7 / all_days, F.lit(1.0)) if days % 7 == 0 else F.lit(1.0)
+    actual = F.when(F.col("day") <= F.lit(last), F.coalesce("n", F.lit(0)))
+    return (
+        coming.join(week, "weekday", "left")
+        .join(by_day, ["destination_city", "day"], "left")
+        .select("destination_city", "day", (F.col("mean") * busy).alias("predicted_deliveries"), actual.cast("long").alias("actual_deliveries"))
+    )

@@ -107,3 +107,35 @@ def route_profitability_monthly(fact: DataFrame, dim_route: DataFrame) -> DataFr
         )
         .withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(26,2)"))
     )
+
+
+CUBE = ("month", "vehicle_type", "route_type", "shift")
+
+
+def delivery_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Deliveries, customers, punctuality, revenue and cost by month, vehicle type, route type and shift, with every subtotal.
+
+    ``level`` tells subtotals from missing values: 8 for month, 4 for vehicle type, 2 for route type and 1 for shift,
+    summed over those left out. Facts are first summed per customer and combination, so that the
+    sixteen levels multiply these sums and not the facts.
+    """
+    facts = (
+        fact.join(dims["dim_vehicle"].select("vehicle_key", "vehicle_type"), "vehicle_key", "left")
+        .join(dims["dim_route"].select("route_key", "route_type"), "route_key", "left")
+        .join(dims["dim_time"].select(F.col("time_key").alias("scheduled_time_key"), "shift"), "scheduled_time_key", "left")
+        .withColumn("month", F.floor(F.col("date_key") / 100).cast("int"))
+    )
+    summed = facts.groupBy(*CUBE, "customer_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("is_on_time").alias("on_time"),
+        F.sum("revenue_per_delivery").alias("revenue"),
+        F.sum("cost_per_delivery").alias("cost"),
+    )
+    return summed.cube(*CUBE).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("n").alias("deliveries"),
+        F.countDistinct("customer_key").alias("customers"),
+        (F.sum("on_time") / F.sum("n")).alias("on_time_share"),
+        F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
+        F.sum("cost").cast("decimal(25,2)").alias("cost"),
+    ).select("level", *CUBE, "deliveries", "customers", "on_time_share", "revenue", "cost")

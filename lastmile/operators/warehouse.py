@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import date_key, full_name, half_hour_key, open_end_date, ratio_half_up
@@ -490,3 +490,72 @@ def with_performance(dim_driver: DataFrame, punctuality: DataFrame) -> DataFrame
     rated = punctuality.select("driver_id", F.col("performance_category").alias("rated"))
     category = F.when(F.col("is_current"), F.coalesce("rated", "performance_category")).otherwise(F.col("performance_category"))
     return dim_driver.join(rated, "driver_id", "left").withColumn("performance_category", category).select(*dim_driver.columns)
+
+
+def delivery_revenue(weight: str | Column = "package_weight_kg") -> Column:
+    """What a delivery brings: 20,000 and 500 per kg."""
+    return (F.lit(20000) + (F.col(weight) if isinstance(weight, str) else weight) * 500).cast("decimal(25,2)")
+
+
+def customer_segments(deliveries: DataFrame, premium_share: float = 0.5) -> DataFrame:
+    """Per customer name: valid delivered deliveries, their revenue, and the category.
+
+    ``Ocasional`` with fewer than two; ``Premium`` while all customers with more revenue together bring less than
+    ``premium_share`` of the total; else ``Regular``. Customers of equal revenue stand equal.
+
+    The least premium revenue is found from running sums over the different revenues: within narrow
+    classes of revenue, and over the few thousand classes. No task orders all customers.
+    """
+    counted = (F.col("delivery_status") == "delivered") & has_valid_weight()
+    customers = deliveries.groupBy("customer_name").agg(
+        F.count_if(counted).alias("deliveries"),
+        F.coalesce(F.sum(F.when(counted, delivery_revenue())), F.lit(0)).cast("decimal(25,2)").alias("revenue"),
+    )
+    values = customers.where("revenue > 0").groupBy("revenue").agg(F.sum("revenue").cast("decimal(38,2)").alias("sum"))
+    classed = values.withColumn("class", F.floor(F.log2(F.col("revenue").cast("double")) * 100).cast("int"))
+    earlier = (Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(38,2)")
+    classes = classed.groupBy("class").agg(F.sum("sum").cast("decimal(38,2)").alias("class_sum"))
+    above = classes.select("class", F.coalesce(F.sum("class_sum").over(Window.orderBy(F.desc("class")).rowsBetween(*earlier)), zero).alias("above_class"))
+    within = F.coalesce(F.sum("sum").over(Window.partitionBy("class").orderBy(F.desc("revenue")).rowsBetween(*earlier)), zero)
+    total = customers.select(F.sum("revenue").cast("double")).scalar()
+    premium = classed.join(above, "class").withColumn("above", F.col("above_class") + within).where(F.col("above").cast("double") < total * premium_share)
+    least = premium.select(F.min("revenue")).scalar()
+    category = F.when(F.col("deliveries") < 2, "Ocasional").when(F.col("revenue") >= least, "Premium").otherwise("Regular")
+    return customers.withColumn("customer_category", category)
+
+
+def with_segments(dim_customer: DataFrame, segments: DataFrame) -> DataFrame:
+    """The customer dimension with the categories of :func:`customer_segments`, by exact name; keys stay."""
+    named = segments.select("customer_name", F.col("customer_category").alias("segment"))
+    category = F.coalesce("segment", "customer_category").alias("customer_category")
+    return dim_customer.join(named, "customer_name", "left").select(
+        *[category if name == "customer_category" else name for name in dim_customer.columns]
+    )
+
+
+def fact_changes(fact: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Facts that no longer agree with their deliveries: to be ``withdrawn``, or ``corrected`` to a new weight and revenue."""
+    now = deliveries.select("delivery_id", "delivery_status", "package_weight_kg")
+    stored = fact.select("delivery_id", "date_key", F.col("package_weight_kg").alias("old_weight_kg"))
+    gone = ~F.col("delivery_status").eqNullSafe("delivered") | ~has_valid_weight()
+    change = F.when(gone, "withdrawn").when(~F.col("old_weight_kg").eqNullSafe(F.col("package_weight_kg")), "corrected")
+    return (
+        stored.join(now, "delivery_id")
+        .withColumn("change", change)
+        .where("change IS NOT NULL")
+        .select(
+            "delivery_id", "date_key", "change", "old_weight_kg",
+            F.when(F.col("change") == "corrected", F.col("package_weight_kg")).alias("new_weight_kg"),
+            F.when(F.col("change") == "corrected", delivery_revenue().cast("decimal(10,2)")).alias("new_revenue"),
+        )
+    )
+
+
+def corrected_facts(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact table with :func:`fact_changes` applied."""
+    joined = fact.join(changes.select("delivery_id", "change", "new_weight_kg", "new_revenue"), "delivery_id", "left")
+    new = {"package_weight_kg": "new_weight_kg", "revenue_per_delivery": "new_revenue"}
+    return joined.where("change IS NULL OR change <> 'withdrawn'").select(
+        *[F.coalesce(new[name], name).alias(name) if name in new else name for name in fact.columns]
+    )

@@ -10,6 +10,7 @@ against a landing folder that keeps receiving files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from lastmile.functions.columns import event_ts, utc_date
 from lastmile.operators import events, intervals
 from lastmile.session import checkpoint_root, work_folder
 from lastmile.sources.archive import archive_by_date
+from lastmile.sources.layouts import write_bucketed
 from lastmile.sources.tables import read_stream, read_table
-from lastmile.streaming import alarms
+from lastmile.streaming import alarms, history
 from lastmile.streaming import requests as request_streams
 from lastmile.streaming import status as status_streams
 
@@ -168,6 +170,37 @@ def trip_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.trip_deviation_report(alerts, read_table(spark, data_dir, "trips"))
 
 
+def delivery_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the status feed and return every status period of every delivery."""
+    folder = work_folder(spark, "history")
+    updates = read_stream(spark, data_dir, "delivery_updates")
+    history.start_history_stream(updates, f"{folder}/updates", f"{folder}/_checkpoints/updates").awaitTermination()
+    return history.read_history(spark, f"{folder}/updates")
+
+
+def lost_update_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Match status updates without a known delivery by tracking number.
+
+    Recovered updates are written under their delivery's id in the form of the status feed, so that the status
+    stream can read them; the others go to quarantine. Deliveries are first laid out in buckets of their number.
+    """
+    output = (output or work_folder(spark, "recovery")).rstrip("/")
+    database = f"recovery_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{output}/tables'")
+    updates, deliveries = read_table(spark, data_dir, "delivery_updates"), read_table(spark, data_dir, "deliveries")
+    by_number = write_bucketed(
+        spark, deliveries.select("delivery_id", "tracking_number"), f"{output}/by_number", f"{database}.by_number",
+        "tracking_number", "delivery_id", 16, "tracking_number",
+    )
+    checkpoint_root(spark)
+    judged = events.recover_updates(updates, by_number).checkpoint()
+    recovered = F.col("outcome") == "recovered"
+    feed = judged.where(recovered).withColumn("delivery_id", F.col("recovered_delivery_id").cast("string"))
+    feed.select(*updates.columns).write.parquet(f"{output}/delivery_updates")
+    judged.where(~recovered).select(*updates.columns, "outcome").write.parquet(f"{output}/quarantine")
+    return judged.select("event_id", "tracking_number", "status", "outcome", "recovered_delivery_id")
+
+
 def request_error_alarms(spark: SparkSession, data_dir: str, window: str = "1 hour", max_error_rate: float = 0.05) -> DataFrame:
     """Drain the request feed and return the error rate and alarm of each endpoint and hour."""
     folder = work_folder(spark, "alarms")

@@ -29,3 +29,9 @@ def maintenance_budget_forecast(spark: SparkSession, data_dir: str, as_of: str =
     """Services due in the coming months and their budget."""
     vehicles, maintenance, service_types = read_tables(spark, data_dir, "vehicles", "maintenance", "service_types")
     return forecasts.forecast_maintenance(vehicles, maintenance, service_types, as_of, months)
+
+
+def city_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Deliveries expected per destination city and day over four weeks."""
+    deliveries, trips, routes = read_tables(spark, data_dir, "deliveries", "trips", "routes")
+    return forecasts.forecast_city_demand(deliveries, trips, routes, cutoff)

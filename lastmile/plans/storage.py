@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas
+from lastmile.operators.admission import admit_tables
 from lastmile.operators.metrics import extract_recent_deliveries
 from lastmile.session import run_concurrently, work_folder
 from lastmile.sources.layouts import read_recent_days, write_bucketed, write_by_day
@@ -74,6 +75,25 @@ def clustered_layout(spark: SparkSession, data_dir: str, root: str | None = None
     return _stack(counts)
 
 
+def validated_store_load(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Load the operational tables into a store by its rules; rows that break one go to quarantine with the reason."""
+    root = (target_root or work_folder(spark, "admission")).rstrip("/")
+
+    def store(name: str, judged: DataFrame) -> DataFrame:
+        # One write parts the rows; the folders of the accepted and the rejected are tables of their own.
+        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+        judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{root}/{name}")
+        return spark.read.schema(judged.schema).parquet(f"{root}/{name}")
+
+    judged = admit_tables(read_operational(spark, data_dir), store)
+    return _stack([
+        rows.where("reason IS NOT NULL").select(
+            F.lit(name).alias("table_name"), F.col(schemas.PRIMARY_KEYS[name]).alias("row_id"), "reason"
+        )
+        for name, rows in judged.items()
+    ])
+
+
 def extract_from_daily_files(spark: SparkSession, data_dir: str, lookback: str = "1 day", path: str | None = None) -> DataFrame:
     """Store deliveries by scheduled day and extract the daily batch from the files of its days alone."""
     path = path or work_folder(spark, "deliveries_by_day")

@@ -63,21 +63,27 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def refresh_daily_totals(store: Warehouse, touched_dates: DataFrame, loaded_at: dt.datetime) -> None:
-    """Recompute whole dates touched by a load from every batch and overwrite them.
+    """Recompute whole dates touched by a load from every batch and overwrite them; dates without facts count none.
 
     The touched dates are the calendar days of one batch, a short list, so
     they become a literal ``IN`` filter that reaches the Parquet scan; fact
     files are sorted by ``date_key`` within each batch, so row groups of
     other dates are skipped.
     """
-    fact = store.read("fact_deliveries")
-    if fact is None:
+    fact, stored = store.read("fact_deliveries"), store.read("daily_delivery_totals")
+    if fact is None and stored is None:
         return
-    dates = [r[0] for r in touched_dates.select("date_key").distinct().collect()]
+    dates = [r[0] for r in touched_dates.select("date_key").distinct().collect() if r[0] is not None]
     if not dates:
         return
-    touched = fact.filter(F.col("date_key").isin(dates))
-    store.overwrite_partitions("daily_delivery_totals", wh.daily_totals(touched, loaded_at), ["date_key"])
+    # Without any fact left, the stored totals only lend their columns.
+    found = stored.limit(0) if fact is None else wh.daily_totals(fact.filter(F.col("date_key").isin(dates)), loaded_at)
+    asked = store.spark.createDataFrame([(date,) for date in dates], "date_key int")
+    totals = asked.join(found, "date_key", "left").fillna(
+        0, ["total_deliveries", "on_time_deliveries", "total_delayed"]
+    )
+    stamped = totals.withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    store.overwrite_partitions("daily_delivery_totals", stamped, ["date_key"])
 
 
 def add_new_members(
@@ -449,3 +455,45 @@ def facts_with_members(store: Warehouse, batch_id: int) -> DataFrame:
     for key, dim in dims.items():
         seen = seen.join(dim, key, "left")
     return seen.select("delivery_id", "full_date", "license_plate", "conductor", "route_code")
+
+
+def delivery_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard cube over a fresh warehouse that holds the whole history."""
+    store = Warehouse(spark, work_folder(spark, "cube"))
+    daily_load(spark, read_sources(spark, data_dir), store, 1, lookback=None).collect()
+    return marts.delivery_cube(store.read("fact_deliveries"), _dims(store))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, premium_share: float = 0.5) -> DataFrame:
+    """Sort all customers by revenue and store the customer dimension of a daily load with their categories."""
+    store = build_warehouse(spark, data_dir, lookback="1 day")
+    segments = wh.customer_segments(read_table(spark, data_dir, "deliveries"), premium_share).checkpoint()
+    store.write_snapshot("dim_customer", wh.with_segments(store.read("dim_customer"), segments), "segments")
+    return segments
+
+
+CORRECTED_DATES = "corrected_dates"
+
+
+def correct_facts(spark: SparkSession, store: Warehouse, deliveries: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Bring stored facts in line with their deliveries as they are now; returns the changes.
+
+    The corrected fact table is written beside the present one and takes its place once complete, so a stop
+    midway loses and doubles nothing. The dates touched are noted first and their totals computed anew afterwards, by the next
+    run if this one stops. The load log still knows withdrawn deliveries, so no later load brings them back.
+    """
+    checkpoint_root(spark)
+    store.refresh()
+    fact = store.read("fact_deliveries")
+    changes = wh.fact_changes(fact, deliveries).checkpoint()
+    if not changes.isEmpty():
+        noted = changes.select("date_key", F.lit(False).alias("refreshed"), F.lit(_now()).cast("timestamp_ntz").alias("noted_at"))
+        store.append(CORRECTED_DATES, noted.distinct().coalesce(1))
+        store.write_snapshot("fact_deliveries", wh.corrected_facts(fact, changes), "corrected", ["etl_batch_id"])
+    noted = store.read(CORRECTED_DATES)
+    if noted is not None:
+        open_dates = noted.groupBy("date_key", "noted_at").agg(F.bool_or("refreshed").alias("refreshed")).where("NOT refreshed").checkpoint()
+        if not open_dates.isEmpty():
+            refresh_daily_totals(store, open_dates, loaded_at or _now())
+            store.append(CORRECTED_DATES, open_dates.withColumn("refreshed", F.lit(True)).coalesce(1))
+    return changes.select("delivery_id", "change", "old_weight_kg", "new_weight_kg", F.col("new_revenue").alias("revenue_per_delivery"))

@@ -94,10 +94,10 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def write_snapshot(self, name: str, df: DataFrame, version: str) -> str:
+    def write_snapshot(self, name: str, df: DataFrame, version: str, partition_by: list[str] | None = None) -> str:
         """Write a new version of a table beside the one being read, then make it current; returns its path."""
         folder = f"{name}__v{version}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         entry = [(name, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         log = self.spark.createDataFrame(entry, "name string, folder string, written_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{SNAPSHOT_LOG}")
