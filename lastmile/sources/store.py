@@ -118,9 +118,11 @@ def copy_tables(
 
 # Layouts that stand in for the operational indexes: the folder partitioning
 # serves the status filters and the sort order serves time and key ranges.
+# Spark skips no data for a timestamp without zone, so times are also kept as days, which it can skip by.
+DAY_OF = {"departure_day": "departure_datetime", "scheduled_day": "scheduled_datetime"}
 CLUSTERED_LAYOUTS = {
-    "trips": {"partition_by": ["status"], "sort_by": ["departure_datetime"]},
-    "deliveries": {"partition_by": ["delivery_status"], "sort_by": ["scheduled_datetime"]},
+    "trips": {"partition_by": ["status"], "sort_by": ["departure_day", "departure_datetime"]},
+    "deliveries": {"partition_by": ["delivery_status"], "sort_by": ["scheduled_day", "scheduled_datetime"]},
     "drivers": {"partition_by": ["status"], "sort_by": ["driver_id"]},
     "maintenance": {"partition_by": [], "sort_by": ["vehicle_id"]},
 }
@@ -138,10 +140,12 @@ def write_clustered(
 
     Rows are range-partitioned on the partition and sort columns, so each
     file covers a narrow range and Parquet min/max statistics let scans skip
-    files; a hot status value is still split across writers. Table and
+    files; a hot status value is still split across writers. Days named in
+    ``sort_by`` (see ``DAY_OF``) are added as columns. Table and
     column statistics feed the cost-based optimizer.
     """
     order = [*partition_by, *sort_by]
+    df = df.withColumns({day: F.to_date(DAY_OF[day]) for day in sort_by if day in DAY_OF})
     laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     writer = laid_out.write.mode("errorifexists").option("path", path)
     if partition_by:

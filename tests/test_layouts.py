@@ -83,3 +83,13 @@ def test_tables_in_the_same_buckets_join_without_a_shuffle(spark, scratch):
         found = deliveries.where(F.col("tracking_number") == known)
         assert found.count() >= 1
         assert 0 < rows_scanned(found) < deliveries.count() / 3
+
+
+def test_a_day_of_a_clustered_layout_skips_other_data(spark, scratch):
+    with settings(spark, spark__sql__adaptive__enabled="false"):  # several files even of a small table
+        storage.clustered_layout(spark, data_dir("sf0.01"), scratch).collect()
+    trips = spark.read.parquet(f"{scratch}/trips")
+    day = trips.where("status = 'completed'").agg(F.min("departure_day")).first()[0]
+    with settings(spark, spark__sql__adaptive__enabled="false"):
+        found = trips.where((F.col("status") == "completed") & (F.col("departure_day") == F.lit(day)))
+        assert 0 < rows_scanned(found) < trips.where("status = 'completed'").count()
