@@ -68,17 +68,29 @@ IDENTIFIER_FAMILIES = {
     "mpl": "mpl",
     "epl": "epl",
 }
+# Further identifiers, each a licence of its own.
+OTHER_IDENTIFIERS = ("0bsd", "artistic", "bsl", "cddl", "eupl", "isc", "ms-pl", "ncsa", "ofl", "openssl", "postgresql", "python", "wtfpl", "zlib")
 TAG = "spdx license identifier"
 _TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.ASCII)
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+_FAMILY = re.compile(f"({'|'.join([*IDENTIFIER_FAMILIES, *OTHER_IDENTIFIERS])})(?![a-z])")
+
+
+def license_family(token: str) -> str | None:
+    """The licence that an identifier names: a family, the identifier's own name, or None for any other word."""
+    if token.startswith("licenseref-"):
+        return token
+    found = _FAMILY.match(token)
+    return IDENTIFIER_FAMILIES.get(found[1], found[1]) if found else None
 
 
 def parse_expression(text: str) -> list[str] | None:
     """A licence expression in postfix order by the shunting-yard method; None if it is malformed.
 
     ``with`` binds closest, then ``and``, then ``or``. Reading stops before the
-    first word that cannot continue the expression, such as the end of a comment.
+    first word that cannot continue the expression, such as the end of a comment or
+    ``or later``. Names must be known identifiers; exceptions may have any name.
     """
     output: list[str] = []
     operators: list[str] = []
@@ -102,6 +114,12 @@ def parse_expression(text: str) -> list[str] | None:
             operators.append(token)
             expects_name = True
         elif expects_name:
+            if not license_family(token) and operators[-1:] != ["with"]:
+                if not output or operators[-1] == "(":
+                    return None
+                operators.pop()
+                expects_name = False
+                break
             output.append(token)
             expects_name = False
         else:
@@ -127,7 +145,7 @@ def evaluate(postfix: list[str]) -> tuple[set[str], float]:
                 choose = min if token == "or" else max
                 stack.append((left[0] | right[0], choose(left[1], right[1])))
         else:
-            family = next((name for start, name in IDENTIFIER_FAMILIES.items() if token.startswith(start)), token)
+            family = license_family(token) or token
             stack.append(({family}, RESTRICTION.get(family, UNKNOWN_RESTRICTION)))
     return stack[0]
 
@@ -149,7 +167,9 @@ def scan_text(text: str, finder: ahocorasick.Automaton) -> tuple:
     if not found:
         return len(words), 0, None, None, "", "", 0.0
     base_ends = [(end, phrase) for end, phrase in found if phrase in BASE_PHRASES]
-    starts = [joined.count(" ", 0, end - len(phrase)) - 1 for end, phrase in base_ends]
+    # Words are counted for the outermost places only.
+    places = [end - len(phrase) for end, phrase in base_ends]
+    first, last = (joined.count(" ", 0, place) - 1 for place in (min(places), max(places))) if places else (None, None)
     base = {BASE_PHRASES[phrase] for _, phrase in base_ends}
     labels = base | {NOTICE_PHRASES[phrase] for _, phrase in found if phrase in NOTICE_PHRASES}
     score = max((RESTRICTION[label] for label in labels), default=0.0)
@@ -162,9 +182,9 @@ def scan_text(text: str, finder: ahocorasick.Automaton) -> tuple:
                 score = max(score, restriction)
     return (
         len(words),
-        len(starts),
-        min(starts, default=None),
-        max(starts, default=None),
+        len(places),
+        first,
+        last,
         ",".join(sorted(base)),
         ",".join(sorted(labels)),
         score,

@@ -25,7 +25,15 @@ _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT_RUN = re.compile(r"[0-9]+")
 _LINK = re.compile(r"[a-z]+://[^\s<>\"']+")
-_IDENTIFIER = re.compile(r"[_a-z]+(?:[ \t]*(?:number|no\.?|id))?[ \t]*[:=#]?[ \t]*([A-Za-z0-9-]{6,64})", re.IGNORECASE)
+# A cue as a whole word, what may stand between it and its value, and the value.
+_IDENTIFIER = re.compile(
+    rf"({'|'.join(IDENTIFIER_CUES)})(?![A-Za-z0-9_])(?:[ \t]*(?:number|no\.?|id)(?![a-z]))?[ \t]*[:=#]?[ \t]*([A-Za-z0-9][A-Za-z0-9-]{{3,63}})",
+    re.IGNORECASE | re.ASCII,
+)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_SOCIAL_SECURITY = re.compile(r"(?!000|666|9)[0-9]{3}-?(?!00)[0-9]{2}-?(?!0000)[0-9]{4}")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}")
+_MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -87,13 +95,42 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits_of(text)) <= 15
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where a bank account number that starts here ends, written in one piece or in groups; None if no end passes its check."""
+    found = _IBAN.match(text, start)
+    for end in range(found.end(), start + 14, -1) if found else ():
+        number = text[start:end].replace(" ", "")
+        whole = text[end - 1] != " " and not text[end : end + 1].isalnum()
+        if whole and len(number) >= 15 and int("".join(str(int(char, 36)) for char in number[4:] + number[:4])) % 97 == 1:
+            return end
+    return None
+
+
+def _is_identifier(cue: str, value: str) -> bool:
+    """Whether a value can be what its cue announces."""
+    if len(value) < 6 or _DATE.fullmatch(value):
+        return False
+    if cue == "ssn":
+        return bool(_SOCIAL_SECURITY.fullmatch(value))
+    if cue in ("password", "token", "api_key"):
+        return bool(_MIXED.match(value))
+    return bool(_DIGIT_RUN.search(value))
+
+
 def _identifiers(text: str, starts: list[int]) -> Iterator[Span]:
-    """The value after each cue, if it holds a digit."""
+    """The valid value after each cue that is a word of its own."""
     last = 0
     for start in starts:
-        if start >= last and (found := _IDENTIFIER.match(text, start)) and _DIGIT_RUN.search(found[1]):
-            last = found.end()
-            yield found.span(1)
+        if start < last or text[start - 1 : start].isalnum() or not (found := _IDENTIFIER.match(text, start)):
+            continue
+        cue, (begin, end) = found[1].lower(), found.span(2)
+        if cue == "iban":
+            end = iban_end(text, begin)
+        elif not _is_identifier(cue, found[2]):
+            end = None
+        if end:
+            last = end
+            yield begin, end
 
 
 def find_spans(text: str, finder: ahocorasick.Automaton) -> dict[str, list[Span]]:
@@ -128,7 +165,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``id``, the number of spans of each base kind (``n_email``,
     ``n_ip``, ``n_card``, ``n_phone``), ``base_spans`` and ``spans``, which also
-    holds links and identifiers after a cue word. Positions count characters.
+    holds links and valid identifiers after a cue word. Positions count characters.
     Empty and NULL texts have no spans.
     """
     rows = id_and_text(docs, id_col, text_col)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -164,6 +165,20 @@ def test_license_expressions():
     assert parse("(mit or gpl-2.0) and bsd */") == ["mit", "gpl-2.0", "or", "bsd", "and"]
     assert evaluate(parse("gpl-2.0 with classpath-exception or mit")) == ({"gpl", "mit"}, 0.2)
     assert parse("and mit") is None and parse("(mit") is None and parse("") is None
+    assert parse("see license file") is None and parse("(see mit)") is None and parse("mitre") is None
+    assert parse("gpl-2.0 or later") == ["gpl-2.0"]
+    assert evaluate(parse("licenseref-own and isc")) == ({"licenseref-own", "isc"}, 0.5)
+
+
+def test_ordinary_words_are_no_licenses(spark):
+    (row,) = licenses.scan_licenses(frame(spark, ["SPDX-License-Identifier: see LICENSE file"])).collect()
+    assert (row["labels"], row["score"]) == ("", 0.0)
+
+
+def test_a_text_full_of_notices_is_scanned_in_one_go():
+    began = time.perf_counter()
+    found = licenses.scan_text("cc by " * 170_000, licenses.notice_finder())
+    assert found[:4] == (340_000, 170_000, 0, 339_998) and time.perf_counter() - began < 5
 
 
 def test_personal_data_equals_the_patterns(spark):
@@ -191,6 +206,21 @@ def test_personal_data_equals_the_patterns(spark):
         assert set(filter(None, rows[number]["base_spans"].split(","))) <= set(rows[number]["spans"].split(","))
 
 
+def test_identifiers_after_a_cue():
+    """All numbers are made up or published examples."""
+    finder = personal_data.anchor_finder()
+
+    def identifiers(text):
+        return [text[start:end] for start, end in personal_data.find_spans(text, finder)["identifier"]]
+
+    assert identifiers("IBAN: DE89 3704 0044 0532 0130 00 PLEASE PAY") == ["DE89 3704 0044 0532 0130 00"]
+    assert identifiers("iban GB82WEST12345698765432.") == ["GB82WEST12345698765432"]
+    assert identifiers("IBAN: DE88 3704 0044 0532 0130 00, IBAN: DE99123456") == []
+    assert identifiers("account-12 account-123456 tokenizer 2024-10-05 token 2024-10-05 subaccount 1234567") == []
+    assert identifiers("Account number: 12345678, passport no. X1234567, token=abc123def") == ["12345678", "X1234567", "abc123def"]
+    assert identifiers("SSN 123-45-6789, SSN 000-45-6789, password: harmless") == ["123-45-6789"]
+
+
 def test_luhn():
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
