@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from lastmile.llm.frames import id_and_text, map_batches, schema_with_id, texts_
 
 SPACE = "▁"  # stands for a space in the vocabulary
 _CACHED_WORDS = 500_000
+# Words from this length merge one pair at a time: steps over whole arrays would take time by the square of their length.
+_LONG_WORD = 2_000
 _NONE = np.iinfo(np.int64).max
 _LONGER_FROM = np.array([0x80, 0x800, 0x10000])  # characters from which UTF-8 takes one more byte
 _WORDS = re.compile(r" *[^ ]+| +")
@@ -52,7 +55,11 @@ class PairMerges:
         self.one_at_a_time[list(alone)] = True
 
     def count(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word, all words merging their lowest-rank pair in the same step."""
+        """Tokens of each word, all words merging their lowest-rank pair in the same step; very long ones by themselves."""
+        if long_words := {at: self._count_long(word) for at, word in enumerate(words) if len(word) >= _LONG_WORD}:
+            counts = self.count(["" if at in long_words else word for at, word in enumerate(words)])
+            counts[list(long_words)] = list(long_words.values())
+            return counts
         totals = np.zeros(len(words), dtype=np.int64)
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         unknown = self.width - 1
@@ -83,6 +90,40 @@ class PairMerges:
             where[fresh], rank[fresh] = self._pair_ranks(symbols[fresh], symbols[after], joined)
         return totals
 
+    @cached_property
+    def _merge_of(self) -> dict[int, tuple[int, int]]:
+        """Rank and joined symbol of each pair."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
+    def _count_long(self, word: str) -> int:
+        """Tokens of one word: its pairs wait in a heap by rank and place, and a merge touches only its neighbours."""
+        chars = np.frombuffer(word.encode("utf-32-le"), dtype="<u4")
+        coded = self.chars[chars].astype(np.int64)
+        size, none = len(coded), (_NONE, 0)
+        tokens = size + int(np.searchsorted(_LONGER_FROM, chars[coded == self.width - 1], side="right").sum())
+        symbols, merge_of, width = coded.tolist(), self._merge_of, self.width
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        pairs = [merge_of.get(left * width + right, none) for left, right in zip(symbols, symbols[1:])] + [none]
+        waiting = [rank * size + at for at, (rank, _) in enumerate(pairs) if rank != _NONE]
+        heapify(waiting)
+        while waiting:
+            rank, at = divmod(heappop(waiting), size)
+            if pairs[at][0] != rank:
+                continue  # one of its symbols has merged with another since
+            gone = after[at]
+            symbols[at] = pairs[at][1]
+            pairs[gone] = none
+            after[at] = following = after[gone]
+            if following < size:
+                before[following] = at
+            tokens -= 1
+            for left, right in ((before[at], at), (at, following)):
+                if left >= 0:
+                    pairs[left] = merge_of.get(symbols[left] * width + symbols[right], none) if right < size else none
+                    if pairs[left][0] != _NONE:
+                        heappush(waiting, pairs[left][0] * size + left)
+        return tokens
+
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the table and rank of each pair's merge; only ``joined`` pairs are of one word."""
         pair = left * self.width + right

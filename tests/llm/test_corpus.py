@@ -136,6 +136,20 @@ def test_token_counts_equal_the_library(spark):
         assert rows[number]["n_bytes"] == len((text or "").encode())
 
 
+def test_very_long_words_equal_the_library():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, count = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.text_counter(path)
+    rng = random.Random(9)
+    words = ["".join(rng.choices(alphabet, k=20_000)) for alphabet in ("abcdefghijklmnopqrstuvwxyz", "aé日😀the-in", "ab", "A1+/")]
+    texts = [*words, "a" * 5_001, f"x {words[0]} yes {'word' * 900}"]
+    began = time.perf_counter()
+    counts = count(texts)
+    assert time.perf_counter() - began < 10
+    assert counts == [len(model.encode(text)) for text in texts]
+
+
 def test_license_phrases_by_brute_force(spark):
     texts = odd_texts() + [
         "CC-BY and cc by. All  rights\nreserved", "xcc by", "General Public License", "cc bye",
