@@ -12,6 +12,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,17 +71,22 @@ def paragraphs(word_lists: list[list[bytes]]) -> tuple[np.ndarray, ...]:
 
 
 def _paragraph_table(docs: DataFrame) -> DataFrame:
-    """The paragraphs of all documents; ``row`` tells documents without an id apart and is NULL for others."""
-    docs = docs.withColumn("row", F.when(F.col("id").isNull(), F.monotonically_increasing_id()))
-    schema = schema_with_id(docs, "row long, first_word int, n_words int, hash long, shingles binary")
+    """The paragraphs of all documents.
+
+    ``number`` tells all texts apart, also repeated rows; ``row`` is the same for those without an id and NULL for others.
+    """
+    docs = docs.withColumn("number", F.monotonically_increasing_id())
+    schema = schema_with_id(docs, "number long, row long, first_word int, n_words int, hash long, shingles binary")
 
     def start():
         def step(batch: pa.RecordBatch) -> dict[str, object]:
             texts, first, lengths, hashes, shingles, bounds = paragraphs(list(map(words_of, texts_of(batch))))
             data, cuts = shingles.tobytes(), (4 * bounds).tolist()
+            ids, numbers = (batch.column(name).take(pa.array(texts)) for name in ("id", "number"))
             return {
-                "id": batch.column("id").take(pa.array(texts)),
-                "row": batch.column("row").take(pa.array(texts)),
+                "id": ids,
+                "number": numbers,
+                "row": pc.if_else(ids.is_null(), numbers, pa.scalar(None, pa.int64())),
                 "first_word": first.astype(np.int32),
                 "n_words": lengths.astype(np.int32),
                 "hash": hashes,
@@ -243,7 +249,7 @@ def repeated_passages(
     without an id is a document of its own, after all those with one. Adjacent
     paragraphs of a text with the same verdict are one passage. NULL and empty
     texts have none; repeats within one document only, repeated rows included,
-    do not count, nor do runs of one repeated word, which offer no place to cut.
+    do not count (a row that is stored twice has each of its passages twice), nor do runs of one repeated word, which offer no place to cut.
     """
     table = stored(_paragraph_table(id_and_text(docs, id_col, text_col)), "paragraphs")
     links = saved(_similar_paragraphs(table, similarity))
@@ -260,17 +266,17 @@ def repeated_passages(
     in_several = "least <> last OR least_row <> last_row OR (least IS NOT NULL AND least_row IS NOT NULL)"
     repeated = saved(single.select(names).unionByName(several.select(names)).where(in_several).drop("last", "last_row"))
     # Both sides are dealt out for this join alone, so that adaptive execution can split a frequent passage.
-    places = flagged(table.select("id", "row", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
+    places = flagged(table.select("id", "number", "row", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
     marked = places.join(repeated, "hash").select(
-        "id", "row", "first_word", "n_words", "root", F.expr("id <=> least AND (id IS NOT NULL OR row = least_row)").alias("kept")
+        "id", "number", "first_word", "n_words", "root", F.expr("id <=> least AND (id IS NOT NULL OR row = least_row)").alias("kept")
     )
-    by_text = Window.partitionBy("id", "row").orderBy("first_word")
+    by_text = Window.partitionBy("number").orderBy("first_word")
     end_before = F.lag(F.col("first_word") + F.col("n_words")).over(by_text)
     goes_on = (end_before == F.col("first_word")) & (F.lag("kept").over(by_text) == F.col("kept"))
     opens = F.when(goes_on, 0).otherwise(1)
     runs = marked.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_text))
     return (
-        runs.groupBy("id", "row", "run")
+        runs.groupBy("id", "number", "run")
         .agg(
             F.min("first_word").alias("first_word"),
             F.sum("n_words").alias("n_words"),
@@ -278,5 +284,5 @@ def repeated_passages(
             F.first("kept").alias("kept"),
         )
         .where(F.col("n_words") >= min_words)
-        .drop("row", "run")
+        .drop("number", "run")
     )

@@ -409,6 +409,17 @@ def test_passages_repeated_inside_other_text(spark):
         assert 195 <= row["first_word"] and row["first_word"] + row["n_words"] <= 285 and row["n_words"] >= 40
 
 
+def test_a_row_stored_twice_has_whole_passages(spark):
+    shared = prose(78, 104)
+    texts = [f"{prose(400 + n, 60)} {shared} {prose(500 + n, 60)}" if n < 2 else prose(600 + n, 200) for n in range(12)]
+    docs = frame(spark, texts)
+    columns = ["id", "first_word", "n_words", "component_id", "kept"]
+    once = sorted(tuple(row) for row in passages.repeated_passages(docs).select(columns).collect())
+    twice = sorted(tuple(row) for row in passages.repeated_passages(docs.union(docs.where("doc_id = 0"))).select(columns).collect())
+    assert {row[0] for row in once} == {0, 1}
+    assert twice == sorted(once + [row for row in once if row[0] == 0])
+
+
 def test_similar_paragraphs_share_a_key(spark):
     draw = np.random.default_rng(11)
     rows = []
