@@ -12,7 +12,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,22 +70,17 @@ def paragraphs(word_lists: list[list[bytes]]) -> tuple[np.ndarray, ...]:
 
 
 def _paragraph_table(docs: DataFrame) -> DataFrame:
-    """The paragraphs of all documents.
-
-    ``number`` tells all texts apart, also repeated rows; ``row`` is the same for those without an id and NULL for others.
-    """
+    """The paragraphs of all documents; ``number`` tells all texts apart, repeated rows and those without an id too."""
     docs = docs.withColumn("number", F.monotonically_increasing_id())
-    schema = schema_with_id(docs, "number long, row long, first_word int, n_words int, hash long, shingles binary")
+    schema = schema_with_id(docs, "number long, first_word int, n_words int, hash long, shingles binary")
 
     def start():
         def step(batch: pa.RecordBatch) -> dict[str, object]:
             texts, first, lengths, hashes, shingles, bounds = paragraphs(list(map(words_of, texts_of(batch))))
             data, cuts = shingles.tobytes(), (4 * bounds).tolist()
-            ids, numbers = (batch.column(name).take(pa.array(texts)) for name in ("id", "number"))
             return {
-                "id": ids,
-                "number": numbers,
-                "row": pc.if_else(ids.is_null(), numbers, pa.scalar(None, pa.int64())),
+                "id": batch.column("id").take(pa.array(texts)),
+                "number": batch.column("number").take(pa.array(texts)),
                 "first_word": first.astype(np.int32),
                 "n_words": lengths.astype(np.int32),
                 "hash": hashes,
@@ -255,8 +249,9 @@ def repeated_passages(
     links = saved(_similar_paragraphs(table, similarity))
     roots = connected_components(links).withColumnRenamed("node", "hash")
     ends = ["least", "last", "least_row", "last_row"]
+    row = F.when(F.col("id").isNull(), F.col("number"))
     found = table.groupBy("hash").agg(
-        F.min("id").alias("least"), F.max("id").alias("last"), F.min("row").alias("least_row"), F.max("row").alias("last_row")
+        F.min("id").alias("least"), F.max("id").alias("last"), F.min(row).alias("least_row"), F.max(row).alias("last_row")
     )
     near = found.join(roots, "hash")
     merged = near.groupBy("root").agg(*((F.min if "least" in end else F.max)(end).alias(end) for end in ends))
@@ -266,9 +261,9 @@ def repeated_passages(
     in_several = "least <> last OR least_row <> last_row OR (least IS NOT NULL AND least_row IS NOT NULL)"
     repeated = saved(single.select(names).unionByName(several.select(names)).where(in_several).drop("last", "last_row"))
     # Both sides are dealt out for this join alone, so that adaptive execution can split a frequent passage.
-    places = flagged(table.select("id", "number", "row", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
+    places = flagged(table.select("id", "number", "first_word", "n_words", "hash"), repeated, ["hash"], "wanted").where("wanted")
     marked = places.join(repeated, "hash").select(
-        "id", "number", "first_word", "n_words", "root", F.expr("id <=> least AND (id IS NOT NULL OR row = least_row)").alias("kept")
+        "id", "number", "first_word", "n_words", "root", F.expr("id <=> least AND (id IS NOT NULL OR number = least_row)").alias("kept")
     )
     by_text = Window.partitionBy("number").orderBy("first_word")
     end_before = F.lag(F.col("first_word") + F.col("n_words")).over(by_text)
