@@ -396,6 +396,49 @@ def test_loss_difference_prefers_the_target_set(spark):
     assert [(found[n]["n_tokens"], found[n]["score"]) for n in (120, 121)] == [(0, 0.0)] * 2
 
 
+def brute_losses(texts, chosen, text):
+    """The mean loss of a text under a model of the chosen texts, by counting in plain Python."""
+    order, counts = language_model.ORDER, Counter()
+
+    def grams(text):
+        data = b"\xff" * (order - 1) + (text or "").encode().lower()
+        return [data[at : at + order] for at in range(len(data) - order + 1)]
+
+    for n in chosen:
+        for gram in grams(texts[n]):
+            counts.update({(cut, gram[cut:]): 1 for cut in range(order)})
+            counts.update({(cut, gram[cut:-1], "before"): 1 for cut in range(order)})
+    total = 0.0
+    for gram in grams(text):
+        chance = 1 / 256
+        for cut in reversed(range(order)):
+            chance = (counts[cut, gram[cut:]] + 5 * chance) / (counts[cut, gram[cut:-1], "before"] + 5)
+        total -= np.log(chance)
+    return total / max(len(grams(text)), 1)
+
+
+@pytest.mark.parametrize("frequent", [0, 300, 1 << 20])
+def test_losses_by_brute_force(spark, frequent):
+    texts = [*odd_texts()[:5], *(prose(n, 60) for n in range(12)), "日本語の文章です", "Ωμέγα άλφα"]
+    models = language_model.fit_losses(frame(spark, texts).select("text", (F.col("doc_id") % 3 == 0).alias("target")), frequent)
+    assert len(models.frequent.grams) <= frequent + 1
+    unseen = [*texts, "Žluťoučký kůň", "never 0123456789 seen"]
+    found = by_id(language_model.score_documents(frame(spark, unseen), models))
+    for n, text in enumerate(unseen):
+        assert found[n]["target_loss"] == pytest.approx(brute_losses(texts, range(0, len(texts), 3), text), rel=1e-5)
+        assert found[n]["background_loss"] == pytest.approx(brute_losses(texts, range(len(texts)), text), rel=1e-5)
+
+
+def test_texts_that_differ_in_rare_characters_score_apart(spark):
+    # Many scripts and signs before two that are rare: each still counts as itself.
+    common = ["".join(chr(code) for code in range(first, first + 90)) * 20 for first in (33, 0x3B1, 0x430, 0x5D0, 0x905)]
+    texts = [*common, *["7777 7777"] * 3, *["@@@@ @@@@"] * 3]
+    docs = frame(spark, texts)
+    models = language_model.fit_losses(docs.select("text", F.col("doc_id").isin(0, 5, 6).alias("target")))
+    found = by_id(language_model.score_documents(docs, models))
+    assert found[7]["score"] < found[8]["score"] - 0.5
+
+
 def test_passages_repeated_inside_other_text(spark):
     shared = prose(77, 80)
     texts = odd_texts()[:5] + [prose(100 + n, 200) for n in range(40)]
