@@ -112,12 +112,20 @@ def route_profitability_monthly(fact: DataFrame, dim_route: DataFrame) -> DataFr
 CUBE = ("month", "vehicle_type", "route_type", "shift")
 
 
+def _at_all_levels(rows: DataFrame) -> DataFrame:
+    """Every row once for each subset of ``CUBE``, with its ``level`` and NULL for the attributes left out."""
+    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    kept = {name: F.when(F.col("level").bitwiseAND(F.lit(8 >> at)) == 0, F.col(name)) for at, name in enumerate(CUBE)}
+    return levels.withColumns(kept)
+
+
 def delivery_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Deliveries, customers, punctuality, revenue and cost by month, vehicle type, route type and shift, with every subtotal.
 
     ``level`` tells subtotals from missing values: 8 for month, 4 for vehicle type, 2 for route type and 1 for shift,
-    summed over those left out. Facts are first summed per customer and combination, so that the
-    sixteen levels multiply these sums and not the facts.
+    summed over those left out. Facts are first summed per combination, so that the sixteen levels multiply these
+    few sums. Customers are told apart per level where all combinations of one are together, so only
+    the facts' own combinations are shuffled, not those of every level.
     """
     facts = (
         fact.join(dims["dim_vehicle"].select("vehicle_key", "vehicle_type"), "vehicle_key", "left")
@@ -125,17 +133,23 @@ def delivery_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         .join(dims["dim_time"].select(F.col("time_key").alias("scheduled_time_key"), "shift"), "scheduled_time_key", "left")
         .withColumn("month", F.floor(F.col("date_key") / 100).cast("int"))
     )
-    summed = facts.groupBy(*CUBE, "customer_key").agg(
+    summed = facts.groupBy(*CUBE).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_on_time").alias("on_time"),
         F.sum("revenue_per_delivery").alias("revenue"),
         F.sum("cost_per_delivery").alias("cost"),
     )
-    return summed.cube(*CUBE).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("n").alias("deliveries"),
-        F.countDistinct("customer_key").alias("customers"),
-        (F.sum("on_time") / F.sum("n")).alias("on_time_share"),
-        F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
-        F.sum("cost").cast("decimal(25,2)").alias("cost"),
-    ).select("level", *CUBE, "deliveries", "customers", "on_time_share", "revenue", "cost")
+    seen = facts.where("customer_key IS NOT NULL").select("customer_key", *CUBE).distinct().repartition("customer_key")
+    customers = _at_all_levels(seen).distinct().groupBy("level", *CUBE).agg(F.count(F.lit(1)).alias("customers"))
+    return (
+        _at_all_levels(summed)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("level", *CUBE)
+        .agg(
+            F.sum("n").alias("deliveries"),
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
+            (F.sum("on_time") / F.sum("n")).alias("on_time_share"),
+            F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
+            F.sum("cost").cast("decimal(25,2)").alias("cost"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_rows_equal, data_dir, duck_rows, spark_rows
 from lastmile import schemas
-from lastmile.operators import admission, events, forecasts, sql
+from lastmile.operators import admission, events, forecasts, marts, sql
 from lastmile.operators import warehouse as wh
 from lastmile.plans import events as event_jobs
 from lastmile.plans import storage, warehouse
@@ -38,6 +38,26 @@ def test_matches_sql(spark, name, folder):
     assert_rows_equal(spark_rows(JOBS[name](spark, path)), duck_rows(path, sql.load(name)))
 
 
+def test_cube_tells_customers_apart_without_copies_of_their_facts(spark, capsys):
+    columns = "date_key int, scheduled_time_key int, vehicle_key int, route_key int, customer_key int, is_on_time boolean"
+    rows = [(20260101, 600, 1, 1, 1, True), (20260201, 600, 2, 1, 1, False), (20260201, 600, 2, None, 2, None), (20260201, 600, 2, 1, None, True)]
+    money = [F.lit(Decimal(price)).cast("decimal(10,2)").alias(f"{name}_per_delivery") for name, price in (("revenue", 5), ("cost", 2))]
+    dims = {
+        "dim_vehicle": spark.createDataFrame([(1, "Van"), (2, None)], "vehicle_key int, vehicle_type string"),
+        "dim_route": spark.createDataFrame([(1, "Rural")], "route_key int, route_type string"),
+        "dim_time": spark.createDataFrame([(600, "Turno 1")], "time_key int, shift string"),
+    }
+    cube = marts.delivery_cube(spark.createDataFrame(rows, columns).select("*", *money), dims)
+    found = {(row["level"], row["month"], row["vehicle_type"], row["route_type"]): row for row in cube.where("level IN (7, 13, 15)").collect()}
+    assert {key: (row["deliveries"], row["customers"]) for key, row in found.items()} == {
+        (15, None, None, None): (4, 2), (7, 202601, None, None): (1, 1), (7, 202602, None, None): (3, 2),
+        (13, None, None, "Rural"): (3, 1), (13, None, None, None): (1, 1),
+    }
+    assert (found[15, None, None, None]["on_time_share"], found[15, None, None, None]["revenue"]) == (0.5, 20)
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_a_rejected_vehicle_takes_along_what_refers_to_it(spark):
     plate = {"vehicle_type": "Van"}
     start = dt.datetime(2026, 5, 1)
