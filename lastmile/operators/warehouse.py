@@ -8,6 +8,7 @@ largest existing key and are never reassigned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -274,14 +275,19 @@ def fact_rows(resolved: DataFrame, batch_id: int, loaded_at: dt.datetime) -> Dat
 
 
 def new_facts(
-    fresh: DataFrame, dims: dict[str, DataFrame], last_key: int | None, batch_id: int, loaded_at: dt.datetime
+    fresh: DataFrame,
+    dims: dict[str, DataFrame],
+    last_key: int | None,
+    batch_id: int,
+    loaded_at: dt.datetime,
+    order: Sequence[str] = ("delivery_id",),
 ) -> DataFrame:
-    """Keyed fact rows for transformed deliveries that no earlier load stored; keys go on after ``last_key``."""
+    """Keyed fact rows for transformed deliveries that no earlier load stored; keys go on after ``last_key`` in ``order``."""
     resolved = resolve_dimension_keys(
         date_time_keys(fresh), dims["dim_vehicle"], dims["dim_driver"], dims["dim_route"], dims["dim_customer"]
     )
     facts = fact_rows(resolved, batch_id, loaded_at)
-    return assign_surrogate_keys(facts, "delivery_key", ["delivery_id"], last_key or 0).select(*FACT_COLUMNS)
+    return assign_surrogate_keys(facts, "delivery_key", list(order), last_key or 0).select(*FACT_COLUMNS)
 
 
 def loading_obstacle(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:

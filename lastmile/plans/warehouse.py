@@ -3,8 +3,8 @@
 ``daily_load`` fills the calendars and adds new vehicles, drivers and routes to
 their dimensions side by side with the extract and the transform, then appends
 new customers and new facts and refreshes the daily totals of the batch's dates.
-Intermediate results are checkpointed to the shared checkpoint folder, which
-cuts lineage so a lost executor only recomputes from the last checkpoint. A
+Intermediate results are written to the shared checkpoint folder, which
+cuts lineage so a lost executor only recomputes from the last one written. A
 failing stage raises; a rerun of a batch appends nothing, because the load log
 knows every stored delivery. ``backfill_history`` loads what lies before the
 first daily load in the same way, month by month.
@@ -57,6 +57,13 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _written(frame: DataFrame, name: str) -> DataFrame:
+    """The frame computed once and kept as columns in the shared folder, so that each later step reads only those it needs."""
+    path = work_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five operational tables the daily load reads."""
     return {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
@@ -150,14 +157,14 @@ def fill_batch_members(spark: SparkSession, store: Warehouse, batch: DataFrame,
 
 
 def append_new_facts(
-    log: LoadLog, batch: DataFrame, dims: dict[str, DataFrame], batch_id: int, loaded_at: dt.datetime, step: str = "load"
+    log: LoadLog, batch: DataFrame, dims: dict[str, DataFrame], batch_id: int, loaded_at: dt.datetime
 ) -> int:
     """Store the batch's deliveries that no load has stored yet; returns their number."""
     fresh = log.mark_loaded(batch).where(~F.col("loaded")).drop("loaded")
     facts = wh.new_facts(fresh, dims, log.last_key(), batch_id, loaded_at)
     loaded = facts.count()
     if loaded:
-        log.append_facts(batch_id, facts, step)
+        log.append_facts(batch_id, facts)
     return loaded
 
 
@@ -183,7 +190,7 @@ def daily_load(
         extract = metrics.extract_recent_deliveries(
             tables["deliveries"], tables["trips"], tables["routes"], lookback=lookback
         )
-        return metrics.measure_deliveries(extract).checkpoint(eager=True)
+        return _written(metrics.measure_deliveries(extract), "batch")
 
     measured = fill_dimensions(spark, tables, store, as_of, calendar, measure_batch)
     extracted, valid = measured.agg(F.count(F.lit(1)), F.count_if(metrics.has_valid_weight())).first()
@@ -222,9 +229,9 @@ def backfill_history(
 ) -> DataFrame:
     """Load every delivered delivery that the warehouse lacks, whenever it was scheduled.
 
-    Trips are measured over the whole history, since one may span two months. The facts then
-    go in month by month, each month a step of its own in the load log; months with fewer than
-    ``step_rows`` new facts share a step. A run that stopped is simply started again and goes on
+    Trips are measured over the whole history, since one may span two months. The missing facts are
+    made at once, numbered by day, and then go in month by month, each month a step of its own in the
+    load log; months with fewer than ``step_rows`` share a step. A run that stopped is simply started again and goes on
     with the deliveries still missing. Returns the account of :func:`account_for_deliveries`.
     """
     store.refresh()
@@ -235,19 +242,19 @@ def backfill_history(
 
     def measure_history() -> DataFrame:
         extract = metrics.extract_recent_deliveries(tables["deliveries"], tables["trips"], tables["routes"], lookback=None)
-        transformed = metrics.transform_deliveries(extract).withColumn("month", F.date_format("scheduled_datetime", "yyyyMM"))
-        path = work_folder(spark, "history")
-        # Ranges of months and ids keep the files few and split a busy month over tasks.
-        transformed.repartitionByRange("month", "delivery_id").write.partitionBy("month").parquet(path)
-        return spark.read.schema(transformed.schema).parquet(path)
+        return _written(metrics.transform_deliveries(extract), "history")
 
     history = fill_dimensions(spark, tables, store, as_of, calendar, measure_history)
     if not history.isEmpty():
         dims = fill_batch_members(spark, store, history, as_of)
-        missing = log.mark_loaded(history).where(~F.col("loaded")).groupBy("month").count().orderBy("month").collect()
-        for months in group_months([(row["month"], row["count"]) for row in missing], step_rows):
-            step = history.where(F.col("month").isin(months))
-            append_new_facts(log, step, dims, batch_id, loaded_at, step=f"{months[0]}-{months[-1]}")
+        missing = log.mark_loaded(history).where(~F.col("loaded")).drop("loaded")
+        keyed = wh.new_facts(missing, dims, log.last_key(), batch_id, loaded_at, ("date_key", "delivery_id"))
+        facts = _written(keyed, "new-facts")
+        month = F.floor(F.col("date_key") / 100).cast("string").alias("month")
+        counts = facts.groupBy(month).count().orderBy("month").collect()
+        for months in group_months([(row["month"], row["count"]) for row in counts], step_rows):
+            days = F.col("date_key").between(int(months[0]) * 100, int(months[-1]) * 100 + 99)
+            log.append_facts(batch_id, facts.where(days), f"{months[0]}-{months[-1]}")
         refresh_daily_totals(store, wh.date_time_keys(history), loaded_at)
     return account_for_deliveries(tables, log, batch_id)
 

@@ -86,9 +86,13 @@ class Warehouse:
         writer.parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+        """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+        They are dealt over several tasks, since small partitions cost the time to open a file each.
+        """
         (
-            df.write.mode("overwrite")
+            df.repartition(16, *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))

@@ -138,6 +138,20 @@ def test_backfill_goes_on_after_a_stop_between_months(spark, scratch, monkeypatc
     assert {row["total_deliveries"] for row in store.read("daily_delivery_totals").collect()} == {1}
 
 
+def test_backfill_makes_the_facts_of_all_months_at_once(spark, scratch, monkeypatch):
+    store, source, made = Warehouse(spark, scratch), tables(spark, HISTORY), []
+    warehouse.daily_load(spark, source, store, 1)
+    new_facts = warehouse.wh.new_facts
+    monkeypatch.setattr(warehouse.wh, "new_facts", lambda *args: made.append(args) or new_facts(*args))
+    warehouse.backfill_history(spark, source, store, 2, step_rows=1)
+    assert len(made) == 1
+    facts = store.read("fact_deliveries").orderBy("delivery_key").select("delivery_key", "etl_batch_id", "date_key").collect()
+    assert [row["delivery_key"] for row in facts] == list(range(1, 6))
+    # The keys of one month are neighbours, so that a stop between months leaves no gap.
+    later = [row["date_key"] for row in facts if row["etl_batch_id"] == 2]
+    assert later == sorted(later)
+
+
 def test_small_months_share_a_step():
     counts = [("01", 5), ("02", 1), ("03", 1), ("04", 9), ("05", 2)]
     assert warehouse.group_months(counts, 3) == [["01"], ["02", "03", "04"], ["05"]]
